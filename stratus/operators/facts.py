@@ -74,8 +74,13 @@ def _dec(c: str) -> Column:
     return F.col(c).cast("decimal(18,6)")
 
 
-def _mean(total: Column, count: Column) -> Column:
-    return F.when(count > 0, (total / count.cast("decimal(20,0)")).cast("double"))
+def exact_mean(total: Column, count: Column) -> Column:
+    """Mean of values whose exact decimal ``total`` and ``count`` are known.
+
+    The sum stays exact in decimal; the single division is done in double so
+    no decimal scale is lost to precision limits.
+    """
+    return F.when(count > 0, total.cast("double") / count)
 
 
 def _class_stats(live: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,7 +119,7 @@ def hourly_rollup(live: DataFrame) -> DataFrame:
         hour_start_of_key(F.col("hour_key_id")).alias("datetime"),
         (F.col("hour_key_id") % 100).alias("hour"),
         (F.col("hour_key_id") / 100).cast("int").alias("time_key_id"),
-        *[_mean(F.col(f"_s_{c}"), F.col(f"_c_{c}")).alias(c) for c in MEASURE_COLUMNS],
+        *[exact_mean(F.col(f"_s_{c}"), F.col(f"_c_{c}")).alias(c) for c in MEASURE_COLUMNS],
         F.col("_top.label").alias("humidity_soil"),
         F.when(F.col(f"_c_{RAIN}") > 0, F.col(f"_s_{RAIN}").cast("double")).alias(RAIN),
     )

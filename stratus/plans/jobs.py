@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from stratus.config import DEFAULT
+from stratus.operators import audits, cycle, facts, frames, quality, rain, reports, series
 from stratus.operators import bursts as B
-from stratus.operators import facts
-from stratus.operators import rain
 from stratus.plans.pipeline import Pipeline
 
+# default "current day" of a cycle and default cutoff of late landing
+AS_OF = dt.date(2024, 3, 31)
+LATE_CUTOFF = dt.datetime(2024, 3, 1)
+
 
 def valid_readings(spark: SparkSession, base: str) -> DataFrame:
     """Typed, validated readings of the landed and held lines."""
@@ -91,3 +96,230 @@ def as_written_live_facts(spark: SparkSession, base: str) -> DataFrame:
         "station_id", "datetime", "hour_key_id", "hour", "time_key_id",
         *facts.MEASURE_COLUMNS, "humidity_soil", facts.RAIN,
     )
+
+
+# ---------------------------------------------------------------- reports
+
+def _calendar(spark: SparkSession) -> DataFrame:
+    from stratus.functions.calendar import date_dimension
+    return date_dimension(spark)
+
+
+def daily_station_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.daily_station_summary(Pipeline(spark, base).live)
+
+
+def monthly_rain_bilingual(spark: SparkSession, base: str) -> DataFrame:
+    return reports.monthly_rain_bilingual(Pipeline(spark, base).live, _calendar(spark))
+
+
+def weekend_weekday_rain(spark: SparkSession, base: str) -> DataFrame:
+    return reports.weekend_weekday_rain(Pipeline(spark, base).live, _calendar(spark))
+
+
+def hourly_facts_labeled(spark: SparkSession, base: str) -> DataFrame:
+    return reports.hourly_facts_labeled(Pipeline(spark, base).hourly, _calendar(spark))
+
+
+def network_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.network_daily_summary(Pipeline(spark, base).live)
+
+
+def top_rain_stations_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return reports.top_rain_stations_monthly(Pipeline(spark, base).live)
+
+
+def station_latest_state(spark: SparkSession, base: str) -> DataFrame:
+    return reports.station_latest_state(Pipeline(spark, base).live)
+
+
+def soil_class_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.soil_class_transitions(Pipeline(spark, base).live)
+
+
+def sensor_disagreement(spark: SparkSession, base: str) -> DataFrame:
+    valid = Pipeline(spark, base).valid
+    diff = F.abs(F.col("temp1").cast("decimal(18,6)") - F.col("temp2").cast("decimal(18,6)"))
+    return valid.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        facts.exact_mean(F.sum(diff), F.count(diff)).alias("mean_abs_diff"),
+        F.max(diff).cast("double").alias("max_abs_diff"),
+        F.count(F.when(diff > F.lit(2).cast("decimal(18,6)"), 1)).alias("over_2c"),
+    )
+
+
+# ---------------------------------------------------------------- time series
+
+def _hourly_in_calendar(spark: SparkSession, base: str) -> DataFrame:
+    from stratus.functions.calendar import calendar_days
+    return Pipeline(spark, base).hourly.join(calendar_days(spark), "time_key_id", "left_semi")
+
+
+def missing_hours(spark: SparkSession, base: str) -> DataFrame:
+    return series.missing_hours(_hourly_in_calendar(spark, base))
+
+
+def station_outages(spark: SparkSession, base: str) -> DataFrame:
+    from stratus.functions.calendar import calendar_days
+    valid = Pipeline(spark, base).valid.withColumn("time_key_id", facts.day_key(F.col("ts")))
+    return series.station_outages(valid.join(calendar_days(spark), "time_key_id", "left_semi"))
+
+
+def rain_events(spark: SparkSession, base: str) -> DataFrame:
+    return series.rain_events(Pipeline(spark, base).hourly)
+
+
+def dry_spells(spark: SparkSession, base: str) -> DataFrame:
+    return series.dry_spells(Pipeline(spark, base).live)
+
+
+def rolling_24h_rain(spark: SparkSession, base: str) -> DataFrame:
+    return series.rolling_24h_rain(Pipeline(spark, base).hourly)
+
+
+def pressure_tendency(spark: SparkSession, base: str) -> DataFrame:
+    return series.pressure_tendency(Pipeline(spark, base).hourly)
+
+
+def hourly_temperature_interpolated(spark: SparkSession, base: str) -> DataFrame:
+    return series.hourly_temperature_interpolated(Pipeline(spark, base).hourly)
+
+
+# ---------------------------------------------------------------- data quality
+
+def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.reject_reason_counts(Pipeline(spark, base).rejects)
+
+
+def station_quality_daily(spark: SparkSession, base: str) -> DataFrame:
+    return quality.station_quality_daily(Pipeline(spark, base).raw_lines)
+
+
+def replayed_lines(spark: SparkSession, base: str) -> DataFrame:
+    return quality.replayed_lines(Pipeline(spark, base).raw_lines)
+
+
+def duplicate_readings(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_readings(Pipeline(spark, base).valid)
+
+
+def clock_skew_readings(spark: SparkSession, base: str) -> DataFrame:
+    return quality.clock_skew_readings(Pipeline(spark, base).valid)
+
+
+def landing_delay_daily(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base, with_held=False)
+    valid = p.readings.dropDuplicates(["seq"]).withColumnRenamed("arrived_at", "landed_at")
+    return quality.landing_delay_daily(valid)
+
+
+# ---------------------------------------------------------------- audits of stored facts
+
+def _stores(spark: SparkSession, base: str):
+    p = Pipeline(spark, base)
+    return p.table("live_store"), p.table("hour_store")
+
+
+def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    from stratus.functions.calendar import calendar_days
+    live, hour = _stores(spark, base)
+    return audits.constraint_violations(live, hour, calendar_days(spark))
+
+
+def orphan_fact_days(spark: SparkSession, base: str) -> DataFrame:
+    from stratus.functions.calendar import calendar_days
+    live, hour = _stores(spark, base)
+    return audits.orphan_fact_days(live, hour, calendar_days(spark))
+
+
+def duplicate_fact_keys(spark: SparkSession, base: str) -> DataFrame:
+    live, hour = _stores(spark, base)
+    return audits.duplicate_fact_keys(live, hour)
+
+
+def hour_store_drift(spark: SparkSession, base: str) -> DataFrame:
+    live, hour = _stores(spark, base)
+    return audits.hour_store_drift(live, hour)
+
+
+def live_key_consistency(spark: SparkSession, base: str) -> DataFrame:
+    live, _ = _stores(spark, base)
+    return audits.live_key_consistency(live)
+
+
+def changed_hours(spark: SparkSession, base: str) -> DataFrame:
+    live, _ = _stores(spark, base)
+    return audits.changed_hours(live)
+
+
+# ---------------------------------------------------------------- radio frames
+
+def frame_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return frames.frame_payloads(Pipeline(spark, base).table("radio_frames"))
+
+
+def frame_quality_daily(spark: SparkSession, base: str) -> DataFrame:
+    return frames.frame_quality_daily(frames.frame_payloads(Pipeline(spark, base).table("radio_frames")))
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def oldest_pending_days(spark: SparkSession, base: str, k: int = 1) -> DataFrame:
+    return cycle.oldest_pending_days(Pipeline(spark, base).raw_lines, k)
+
+
+def open_burst_holdback(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    p = Pipeline(spark, base, with_state=False, keep_line=True)
+    return cycle.held_bursts(p.sessions, as_of).select("seq", "station_id", "file_name", "line")
+
+
+def live_upsert(spark: SparkSession, base: str) -> DataFrame:
+    p = Pipeline(spark, base)
+    return cycle.upsert_live(p.table("live_store"), p.live.select(*facts.LIVE_COLUMNS))
+
+
+def hourly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    live, hour = _stores(spark, base)
+    return cycle.refresh_hours(live, hour)
+
+
+def hourly_changed_scope(spark: SparkSession, base: str) -> DataFrame:
+    live, _ = _stores(spark, base)
+    return cycle.changed_scope_hours(live)
+
+
+def _cycle_emitted(p: Pipeline, as_of) -> DataFrame:
+    """Live rows a cycle emits: every burst except the ones held back for ``as_of``.
+
+    Held bursts still offer their counter edge, so rain is computed over all
+    bursts before the held ones are removed.
+    """
+    held = cycle.held_bursts(p.sessions, as_of).filter(F.col("pos") == 0).select(
+        F.col("seq").alias("first_seq")
+    )
+    rained = p.rained.join(held, "first_seq", "left_anti")
+    return facts.live_rows(rained).select(*facts.LIVE_COLUMNS)
+
+
+def etl_cycle_live(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    p = Pipeline(spark, base)
+    return cycle.replace_station_days(p.table("live_store"), _cycle_emitted(p, as_of))
+
+
+def etl_cycle_hourly(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    p = Pipeline(spark, base)
+    stored = p.table("live_store")
+    emitted = _cycle_emitted(p, as_of)
+    final = cycle.replace_station_days(stored, emitted)
+    days = cycle.touched_days(final, emitted, stored)
+    return cycle.rebuild_hours_of_days(final, p.table("hour_store"), days)
+
+
+def late_data_repair(spark: SparkSession, base: str, cutoff=LATE_CUTOFF) -> DataFrame:
+    p = Pipeline(spark, base)
+    late = p.readings.filter((F.col("src") == "raw") & (F.col("arrived_at") >= F.lit(cutoff)))
+    days = cycle.late_touched_days(late, p.bursts)
+    return p.live.join(days, ["station_id", "day"], "left_semi").select(
+        "station_id", "day", "datetime", "hour_key_id", "hour", "time_key_id",
+        *facts.MEASURE_COLUMNS, "humidity_soil", facts.RAIN,
+    )

@@ -8,7 +8,7 @@ stages they reuse.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ class Pipeline:
     raw: DataFrame | None = None
     held: DataFrame | None = None
     state: DataFrame | None = None
-    _cache: dict = field(default_factory=dict)
+    keep_line: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -71,8 +71,9 @@ class Pipeline:
     @cached_property
     def readings(self) -> DataFrame:
         """Valid readings with ``file_name`` and ``src`` (copies not yet removed)."""
+        extra = ["line"] if self.keep_line else []
         return self.classified.filter(F.col("reason").isNull()).select(
-            *R.READING_COLUMNS, "file_name", "src", "arrived_at"
+            *R.READING_COLUMNS, "file_name", "src", "arrived_at", *extra
         )
 
     @cached_property
