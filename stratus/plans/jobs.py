@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from stratus.config import DEFAULT
-from stratus.operators import audits, cycle, facts, frames, quality, rain, reports, series
+from stratus.operators import approx, audits, cycle, facts, frames, quality, rain, reports, series
 from stratus.operators import bursts as B
 from stratus.plans.pipeline import Pipeline
 
 # default "current day" of a cycle and default cutoff of late landing
 AS_OF = dt.date(2024, 3, 31)
 LATE_CUTOFF = dt.datetime(2024, 3, 1)
+RESUME_CUTOFF = dt.datetime(2024, 2, 15)
 
 
 def valid_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -301,12 +302,14 @@ def _cycle_emitted(p: Pipeline, as_of) -> DataFrame:
     return facts.live_rows(rained).select(*facts.LIVE_COLUMNS)
 
 
-def etl_cycle_live(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def etl_cycle_live_plan(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The live table one cycle leaves, as a single lazy plan (no writes)."""
     p = Pipeline(spark, base)
     return cycle.replace_station_days(p.table("live_store"), _cycle_emitted(p, as_of))
 
 
-def etl_cycle_hourly(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+def etl_cycle_hourly_plan(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """The hourly table one cycle leaves, as a single lazy plan (no writes)."""
     p = Pipeline(spark, base)
     stored = p.table("live_store")
     emitted = _cycle_emitted(p, as_of)
@@ -323,3 +326,67 @@ def late_data_repair(spark: SparkSession, base: str, cutoff=LATE_CUTOFF) -> Data
         "station_id", "day", "datetime", "hour_key_id", "hour", "time_key_id",
         *facts.MEASURE_COLUMNS, "humidity_soil", facts.RAIN,
     )
+
+
+# ---------------------------------------------------------------- approximate estimates
+
+def approx_daily_station_counts(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_daily_station_counts(Pipeline(spark, base).valid)
+
+
+def approx_temp_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_temp_quantiles(Pipeline(spark, base).valid)
+
+
+def sampled_reject_rate(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    p = Pipeline(spark, base, with_held=False)
+    return approx.sampled_reject_rate(p.classified, fraction, seed)
+
+
+def approx_top_reject_stations(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_reject_stations(Pipeline(spark, base).rejects)
+
+
+# ---------------------------------------------------------------- ETL cycles over a store
+
+def _fresh_store(spark: SparkSession, base: str, job: str):
+    from stratus.plans.etl import store_from_tables
+    from stratus.session import new_run_dir
+
+    p = Pipeline(spark, base)
+    return store_from_tables(spark, new_run_dir(spark, job), p.table), p
+
+
+def etl_cycle_live(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """One ETL cycle over all landed lines; returns the live table it leaves."""
+    from stratus.plans.etl import run_cycle
+
+    store, p = _fresh_store(spark, base, "etl_cycle")
+    run_cycle(store, p.raw_lines, "cycle-1", as_of)
+    return store.live()
+
+
+def etl_cycle_hourly(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """One ETL cycle over all landed lines; returns the hourly table it leaves."""
+    from stratus.plans.etl import run_cycle
+
+    store, p = _fresh_store(spark, base, "etl_cycle")
+    run_cycle(store, p.raw_lines, "cycle-1", as_of)
+    return store.hourly()
+
+
+def resume_after_stop(spark: SparkSession, base: str, cutoff=RESUME_CUTOFF) -> DataFrame:
+    """Two cycles split at a landing time, the job stopped in between.
+
+    Cycle 1 takes the lines landed before ``cutoff`` (holding back as of the
+    cutoff's date); cycle 2 resumes from the saved store and closes every day.
+    """
+    from stratus.plans.etl import EtlStore, run_cycle
+
+    store, p = _fresh_store(spark, base, "resume")
+    first = p.raw_lines.filter(F.col("landed_at") < F.lit(cutoff))
+    rest = p.raw_lines.filter(~(F.col("landed_at") < F.lit(cutoff)))
+    run_cycle(store, first, "cycle-1", cutoff.date())
+    resumed = EtlStore(spark, store.root)
+    run_cycle(resumed, rest, "cycle-2", None)
+    return resumed.live()
