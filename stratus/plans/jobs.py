@@ -390,3 +390,17 @@ def resume_after_stop(spark: SparkSession, base: str, cutoff=RESUME_CUTOFF) -> D
     resumed = EtlStore(spark, store.root)
     run_cycle(resumed, rest, "cycle-2", None)
     return resumed.live()
+
+
+def land_radio_frames(spark: SparkSession, base: str) -> DataFrame:
+    """The receiver's batch job: land captured frames as lines in per-day files.
+
+    Writes to a fresh landing folder under the shared folder and returns the
+    landed lines read back.
+    """
+    from stratus.session import new_run_dir
+    from stratus.streaming.jobs import land_frames, read_landed
+
+    landing = new_run_dir(spark, "landing") + "/landed"
+    land_frames(Pipeline(spark, base).table("radio_frames"), landing)
+    return read_landed(spark, landing)
