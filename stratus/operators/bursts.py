@@ -104,6 +104,7 @@ def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
         F.sum(_dec("press")).alias("_s_press"),
         F.sum(_dec("hum")).alias("_s_hum"),
         F.sum(_dec("soil")).alias("_s_soil"),
+        F.avg(F.col("temp1") - F.col("temp2")).alias("temp_gap"),
     ]
     if has_src:
         aggs += [
@@ -122,6 +123,7 @@ def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
         _mean2(F.col("_s_hum"), n).alias("humidity_perc"),
         _mean2(F.col("_s_soil"), n).alias("humidity_soil_raw"),
         soil_class(F.col("_s_soil"), n, cfg).alias("humidity_soil"),
+        "temp_gap",
     )
 
 

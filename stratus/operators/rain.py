@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.config import DEFAULT, EtlConfig
+from stratus.functions.shipping import ship_by_value
 
 # state edges sort before burst edges that share their time
 STATE_ORDER = -(2**63)
@@ -125,3 +126,87 @@ def next_tick_state(bursts: DataFrame, tick_state: DataFrame | None) -> DataFram
     return edges.groupBy("station_id").agg(F.max_by("ts", "e").alias("last_ts"), F.max("e").alias("e")).select(
         "station_id", "last_ts", F.col("e.tick").alias("last_tick")
     )
+
+
+ship_by_value(__name__)
+
+CHAIN_SCHEMA = "first_seq bigint, station_id bigint, baseline_tick bigint, rain_mm double"
+
+
+def _chain_segment(max_age: int, max_jump: int, mm_per_tick: float):
+    """Sequential rain of one station's bursts under the save-only-good-counts rule.
+
+    Takes plain numbers only, so the function ships to Python workers by value.
+    """
+    import numpy as np
+    import pandas as pd
+
+    scale = round(1 / mm_per_tick) if mm_per_tick < 1 else None
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["t", "last_seq"], kind="mergesort")
+        has_init = bool(pdf["init_usable"].iloc[0]) and not pd.isna(pdf["init_t"].iloc[0])
+        state_t = int(pdf["init_t"].iloc[0]) if has_init else None
+        state_tick = int(pdf["init_tick"].iloc[0]) if has_init else None
+        base_out, rain_out = [], []
+        for t, ft, lt, glitch, pos in zip(pdf["t"].to_numpy(), pdf["first_tick"].to_numpy(),
+                                         pdf["last_tick"].to_numpy(), pdf["internal_glitch"].to_numpy(),
+                                         pdf["pos_ticks"].to_numpy()):
+            fresh = state_t is not None and state_t < t and t - state_t < max_age
+            base = state_tick if fresh else int(ft)
+            between = int(ft) - base
+            if glitch or abs(between) > max_jump:
+                mm = None
+            else:
+                ticks = max(between, 0) + int(pos)
+                mm = ticks / scale if scale else ticks * mm_per_tick
+            base_out.append(base)
+            rain_out.append(mm)
+            if mm is not None and int(lt) != 0:
+                state_t, state_tick = int(t), int(lt)
+        return pd.DataFrame({
+            "first_seq": pdf["first_seq"].to_numpy(),
+            "station_id": pdf["station_id"].to_numpy(),
+            "baseline_tick": np.array(base_out, dtype="int64"),
+            "rain_mm": pd.array(rain_out, dtype="Float64"),
+        })
+
+    return run
+
+
+def as_written_rain_chain(bursts: DataFrame, tick_state: DataFrame | None, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """Rain when a zero or glitched counter is never saved as the next baseline.
+
+    Each burst then depends on the outcome of the ones before it, so the scan
+    is sequential -- but only within a *segment*: a run of a station's bursts
+    (ordered by last reading) without a gap of ``max_age_seconds``.  Across
+    such a gap every saved state is stale, so segments are independent and
+    run in parallel (``applyInPandas`` per station and segment).  The saved
+    state of an earlier load is only usable while no burst before it had a
+    savable count; that flag comes from a window, not from the scan.
+    """
+    order = Window.partitionBy("station_id").orderBy("last_ts", "last_seq")
+    b = bursts.select(
+        "first_seq", "station_id", "last_ts", "last_seq", "first_tick", "last_tick", "internal_glitch", "pos_ticks",
+        F.unix_micros("last_ts").alias("t"),
+    )
+    prev_t = F.lag("t").over(order)
+    b = b.withColumn("_new", (prev_t.isNull() | (F.col("t") - prev_t >= F.lit(cfg.max_age_seconds * 1_000_000))).cast("int"))
+    b = b.withColumn("seg", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    savable = (~F.col("internal_glitch") & (F.col("last_tick") != 0)).cast("int")
+    b = b.withColumn("_ok_before", F.max(savable).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    seg_first = Window.partitionBy("station_id", "seg")
+    b = b.withColumn(
+        "init_usable", F.coalesce(F.min(F.when(F.col("_new") == 1, F.col("_ok_before"))).over(seg_first), F.lit(0)) == 0
+    )
+    if tick_state is not None:
+        init = state_edges(tick_state).groupBy("station_id").agg(
+            F.max_by(F.struct(F.unix_micros("edge_ts").alias("t"), F.col("edge_tick").alias("tick")), "edge_ts").alias("s")
+        ).select("station_id", F.col("s.t").alias("init_t"), F.col("s.tick").alias("init_tick"))
+        b = b.join(init, "station_id", "left")
+    else:
+        b = b.withColumn("init_t", F.lit(None).cast("bigint")).withColumn("init_tick", F.lit(None).cast("bigint"))
+    cols = ["first_seq", "station_id", "t", "last_seq", "first_tick", "last_tick", "internal_glitch", "pos_ticks",
+            "init_t", "init_tick", "init_usable", "seg"]
+    fn = _chain_segment(cfg.max_age_seconds * 1_000_000, cfg.max_jump, cfg.mm_per_tick)
+    return b.select(*cols).groupBy("station_id", "seg").applyInPandas(fn, CHAIN_SCHEMA)

@@ -404,3 +404,28 @@ def land_radio_frames(spark: SparkSession, base: str) -> DataFrame:
     landing = new_run_dir(spark, "landing") + "/landed"
     land_frames(Pipeline(spark, base).table("radio_frames"), landing)
     return read_landed(spark, landing)
+
+
+def as_written_rain_chain(spark: SparkSession, base: str, max_age_s: int = 10800) -> DataFrame:
+    """Burst rain when only good, non-zero counts are saved as the next baseline."""
+    from dataclasses import replace
+
+    cfg = replace(DEFAULT, max_age_seconds=max_age_s)
+    p = Pipeline(spark, base, cfg=cfg)
+    return rain.as_written_rain_chain(p.bursts, p.tick_state, cfg)
+
+
+# ---------------------------------------------------------------- learned checks
+
+def sensor_fault_detection(spark: SparkSession, base: str) -> DataFrame:
+    """Bursts whose readings look faulty against their station's learned norm."""
+    from stratus.operators.models import sensor_faults
+
+    return sensor_faults(Pipeline(spark, base, with_state=False).bursts)
+
+
+def rain_nowcast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-hour rain probability per station-hour from a model fit on earlier hours."""
+    from stratus.operators.models import rain_nowcast as nowcast
+
+    return nowcast(Pipeline(spark, base).hourly)
