@@ -25,6 +25,9 @@ LINE_TRIM = " \t\r\n"
 
 DECIMAL_RE = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
 INTEGER_RE = r"^\s*[+-]?[0-9]+\s*$"
+# the whole trimmed line: any first field, five decimal numbers, an integer, anything after
+_NUM = r"\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*"
+LINE_RE = r"(?s)^[^,]*" + ("," + _NUM) * 5 + r",\s*[+-]?[0-9]+\s*(?:,.*)?$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 FILE_DAY_FORMAT = "yyyy_MM_dd'.csv'"
@@ -54,29 +57,31 @@ def _as_double(text: Column) -> Column:
     return F.btrim(text).try_cast("double")
 
 
-def parse_parts(parts: Column, cfg: EtlConfig) -> dict[str, Column]:
+def parse_parts(parts: Column, cfg: EtlConfig, line_text: Column | None = None) -> dict[str, Column]:
     """Typed fields and the rejection reason of the split line ``parts``.
 
-    Returns column expressions for ``ts``, the five measures, ``ticks`` and
-    ``reason`` (null for a valid line).
+    ``line_text`` is the trimmed line; when given, the parse check is one
+    regular expression over it instead of one per field.  Returns column
+    expressions for ``ts``, the five measures, ``ticks`` and ``reason``
+    (null for a valid line).
     """
-    n = F.size(parts)
     text = {name: _field(parts, i + 1) for i, name in enumerate(MEASURES)}
     tick_text = _field(parts, 6)
     ts_text = _field(parts, 0)
 
-    numbers_ok = F.lit(True)
-    for name in MEASURES:
-        numbers_ok = numbers_ok & text[name].rlike(DECIMAL_RE)
-    ticks_ok = tick_text.rlike(INTEGER_RE)
-    parse_ok = (n >= 7) & F.coalesce(numbers_ok & ticks_ok, F.lit(False))
+    if line_text is not None:
+        parse_ok = F.coalesce(line_text.rlike(LINE_RE), F.lit(False))
+    else:
+        numbers_ok = F.lit(True)
+        for name in MEASURES:
+            numbers_ok = numbers_ok & text[name].rlike(DECIMAL_RE)
+        parse_ok = (F.size(parts) >= 7) & F.coalesce(numbers_ok & tick_text.rlike(INTEGER_RE), F.lit(False))
 
     value = {name: _as_double(text[name]) for name in MEASURES}
     ticks = F.btrim(tick_text).try_cast("bigint")
 
     def within(c: Column, lo, hi) -> Column:
-        cond = c.isNotNull() & ~F.isnan(c) & (c >= F.lit(lo))
-        return cond & (c <= F.lit(hi)) if hi is not None else cond
+        return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(lo)) & (c <= F.lit(hi))
 
     range_ok = (
         within(value["press"], cfg.press_min, cfg.press_max)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.config import DEFAULT, EtlConfig
-from stratus.functions.lines import MEASURES, fields, file_day, parse_parts
+from stratus.functions.lines import MEASURES, file_day, parse_parts, trimmed
 
 READING_COLUMNS = ["seq", "station_id", "day", "ts", *MEASURES, "ticks"]
 
@@ -46,15 +46,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def classify(lines: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Parse and validate each line; adds ``day``, typed fields and ``reason``.
 
-    The split of the line is materialised once in its own projection so that
-    the field expressions reuse it.
+    The line is trimmed and split once in its own projection; the typed
+    fields and the reason are then produced together by a one-row generator.
+    The generator keeps the optimizer from copying the whole parse into every
+    later filter on ``reason`` (a filter cannot move below the generator that
+    produces its column), so each line is parsed exactly once.
     """
-    split = lines.withColumn("_parts", fields(F.col("line")))
-    parsed = parse_parts(F.col("_parts"), cfg)
+    split = lines.withColumn("_text", trimmed(F.col("line"))).withColumn("_parts", F.split("_text", ","))
+    parsed = parse_parts(F.col("_parts"), cfg, F.col("_text"))
+    row = F.struct(*[parsed[c].alias(c) for c in ("ts", *MEASURES, "ticks", "reason")])
     return split.select(
         *lines.columns,
         file_day(F.col("file_name")).alias("day"),
-        *[parsed[c].alias(c) for c in ("ts", *MEASURES, "ticks", "reason")],
+        F.inline(F.array(row)),
     )
 
 

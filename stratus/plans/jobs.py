@@ -76,10 +76,22 @@ def next_tick_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebuild_live(spark: SparkSession, base: str) -> DataFrame:
-    """The per-burst live fact table rebuilt from every line and the saved state."""
+    """The per-burst live fact table rebuilt from every line and the saved state (lazy, no writes)."""
     return Pipeline(spark, base).live.select(*facts.LIVE_COLUMNS)
 
 
+def rebuild_from_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Full rebuild job: writes valid readings, quarantine, burst edges with rain,
+    the live table by day, the hourly table and the counter state under a fresh
+    folder of the shared folder; returns the live table read back."""
+    from stratus.plans.rebuild import rebuild
+    from stratus.session import new_run_dir
+
+    p = Pipeline(spark, base)
+    paths = rebuild(spark, p.lines, p.tick_state, new_run_dir(spark, "rebuild"))
+    return spark.read.parquet(paths["live"]).select(*facts.LIVE_COLUMNS)
+
+
 def hourly_facts(spark: SparkSession, base: str) -> DataFrame:
     """Each station's hourly means, soil class and rain, from the live rows."""
     return Pipeline(spark, base).hourly.select(*facts.HOUR_COLUMNS)
