@@ -57,50 +57,60 @@ def _as_double(text: Column) -> Column:
     return F.btrim(text).try_cast("double")
 
 
-def parse_parts(parts: Column, cfg: EtlConfig, line_text: Column | None = None) -> dict[str, Column]:
-    """Typed fields and the rejection reason of the split line ``parts``.
+def typed_fields(parts: Column) -> dict[str, Column]:
+    """The typed fields of a split line (null where a field is missing or malformed)."""
+    out = {name: _as_double(_field(parts, i + 1)) for i, name in enumerate(MEASURES)}
+    out["ticks"] = F.btrim(_field(parts, 6)).try_cast("bigint")
+    out["ts"] = F.try_to_timestamp(_field(parts, 0), F.lit(TIMESTAMP_FORMAT))
+    return out
 
-    ``line_text`` is the trimmed line; when given, the parse check is one
-    regular expression over it instead of one per field.  Returns column
-    expressions for ``ts``, the five measures, ``ticks`` and ``reason``
-    (null for a valid line).
-    """
-    text = {name: _field(parts, i + 1) for i, name in enumerate(MEASURES)}
-    tick_text = _field(parts, 6)
-    ts_text = _field(parts, 0)
 
-    if line_text is not None:
-        parse_ok = F.coalesce(line_text.rlike(LINE_RE), F.lit(False))
-    else:
-        numbers_ok = F.lit(True)
-        for name in MEASURES:
-            numbers_ok = numbers_ok & text[name].rlike(DECIMAL_RE)
-        parse_ok = (F.size(parts) >= 7) & F.coalesce(numbers_ok & tick_text.rlike(INTEGER_RE), F.lit(False))
+def parse_checks(parts: Column, line_text: Column) -> dict[str, Column]:
+    """Format checks that need the text: the whole-line pattern and the timestamp pattern."""
+    return {
+        "_parse_ok": F.coalesce(line_text.rlike(LINE_RE), F.lit(False)),
+        "_ts_text_ok": F.coalesce(_field(parts, 0).rlike(TIMESTAMP_RE), F.lit(False)),
+    }
+
 
-    value = {name: _as_double(text[name]) for name in MEASURES}
-    ticks = F.btrim(tick_text).try_cast("bigint")
+def reason_of(cfg: EtlConfig, c=F.col) -> Column:
+    """First failing check of a line, from its typed fields and format checks (null if valid)."""
 
-    def within(c: Column, lo, hi) -> Column:
-        return c.isNotNull() & ~F.isnan(c) & (c >= F.lit(lo)) & (c <= F.lit(hi))
+    def within(name: str, lo, hi) -> Column:
+        v = c(name)
+        return v.isNotNull() & ~F.isnan(v) & (v >= F.lit(lo)) & (v <= F.lit(hi))
 
     range_ok = (
-        within(value["press"], cfg.press_min, cfg.press_max)
-        & within(value["temp1"], cfg.temp_min, cfg.temp_max)
-        & within(value["temp2"], cfg.temp_min, cfg.temp_max)
-        & within(value["hum"], cfg.hum_min, cfg.hum_max)
-        & within(value["soil"], cfg.soil_min, cfg.soil_max)
-        & ticks.isNotNull()
-        & (ticks >= F.lit(cfg.ticks_min))
+        within("press", cfg.press_min, cfg.press_max)
+        & within("temp1", cfg.temp_min, cfg.temp_max)
+        & within("temp2", cfg.temp_min, cfg.temp_max)
+        & within("hum", cfg.hum_min, cfg.hum_max)
+        & within("soil", cfg.soil_min, cfg.soil_max)
+        & c("ticks").isNotNull()
+        & (c("ticks") >= F.lit(cfg.ticks_min))
     )
-
-    ts = F.try_to_timestamp(ts_text, F.lit(TIMESTAMP_FORMAT))
-    ts_ok = ts_text.rlike(TIMESTAMP_RE) & ts.isNotNull()
-
-    reason = (
-        F.when(~parse_ok, F.lit("parse"))
+    ts_ok = c("_ts_text_ok") & c("ts").isNotNull()
+    return (
+        F.when(~c("_parse_ok"), F.lit("parse"))
         .when(~range_ok, F.lit("range"))
-        .when(~F.coalesce(ts_ok, F.lit(False)), F.lit("timestamp"))
+        .when(~ts_ok, F.lit("timestamp"))
     )
-    out = {"ts": ts, "ticks": ticks, "reason": reason}
-    out.update(value)
-    return out
+
+
+def parse_parts(parts: Column, cfg: EtlConfig) -> dict[str, Column]:
+    """Typed fields and reason of a split line as standalone expressions.
+
+    Checks each field with its own pattern; used where a line is validated in
+    a single expression (the batch path uses ``typed_fields`` and
+    ``reason_of`` over materialised columns instead).
+    """
+    typed = typed_fields(parts)
+    numbers_ok = F.lit(True)
+    for i, name in enumerate(MEASURES):
+        numbers_ok = numbers_ok & _field(parts, i + 1).rlike(DECIMAL_RE)
+    parse_ok = (F.size(parts) >= 7) & F.coalesce(numbers_ok & _field(parts, 6).rlike(INTEGER_RE), F.lit(False))
+    cols = dict(typed)
+    cols["_parse_ok"] = parse_ok
+    cols["_ts_text_ok"] = F.coalesce(_field(parts, 0).rlike(TIMESTAMP_RE), F.lit(False))
+    typed["reason"] = reason_of(cfg, lambda name: cols[name])
+    return typed

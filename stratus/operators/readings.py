@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.config import DEFAULT, EtlConfig
-from stratus.functions.lines import MEASURES, file_day, parse_parts, trimmed
+from stratus.functions.lines import MEASURES, file_day, parse_checks, reason_of, trimmed, typed_fields
 
 READING_COLUMNS = ["seq", "station_id", "day", "ts", *MEASURES, "ticks"]
 
@@ -46,19 +46,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def classify(lines: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Parse and validate each line; adds ``day``, typed fields and ``reason``.
 
-    The line is trimmed and split once in its own projection; the typed
-    fields and the reason are then produced together by a one-row generator.
-    The generator keeps the optimizer from copying the whole parse into every
-    later filter on ``reason`` (a filter cannot move below the generator that
-    produces its column), so each line is parsed exactly once.
+    The line is trimmed and split once, the typed fields and format checks
+    are computed once from the split, and the reason is derived from those
+    columns inside a one-row generator.  The generator keeps the optimizer
+    from copying the parse into later filters on ``reason`` (a filter cannot
+    move below the generator that produces its column).
     """
     split = lines.withColumn("_text", trimmed(F.col("line"))).withColumn("_parts", F.split("_text", ","))
-    parsed = parse_parts(F.col("_parts"), cfg, F.col("_text"))
-    row = F.struct(*[parsed[c].alias(c) for c in ("ts", *MEASURES, "ticks", "reason")])
-    return split.select(
+    typed = typed_fields(F.col("_parts"))
+    checks = parse_checks(F.col("_parts"), F.col("_text"))
+    fields = split.select(
         *lines.columns,
         file_day(F.col("file_name")).alias("day"),
-        F.inline(F.array(row)),
+        *[typed[c].alias(c) for c in ("ts", *MEASURES, "ticks")],
+        *[v.alias(k) for k, v in checks.items()],
+    )
+    return fields.select(
+        *lines.columns, "day", "ts", *MEASURES, "ticks",
+        F.inline(F.array(F.struct(reason_of(cfg).alias("reason")))),
     )
 
 
