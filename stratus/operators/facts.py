@@ -6,8 +6,8 @@ live rows of one station-hour up: means of the burst values (each burst
 counts once), the sum of known rain, and the most frequent soil class with
 ties going to the class seen most recently.
 
-The hourly rollup is two aggregates on keys that extend the station id, so
-after the rain lookup (clustered by station) it adds no shuffle.
+Live rows are clustered by (station, hour key) once; the key dedup and the
+two aggregates of the hourly rollup all reuse that clustering.
 """
 
 from __future__ import annotations
@@ -52,13 +52,16 @@ def live_rows(rained: DataFrame) -> DataFrame:
         "first_seq", "day", "temp_c", "press_pa", "humidity_perc", "humidity_soil_raw",
         "humidity_soil", F.col("rain_mm").alias(RAIN),
     )
-    kept = rained.groupBy("station_id", "datetime").agg(
+    # cluster once by (station, hour): the key dedup below and the hourly
+    # rollup after it both group by keys that contain these two
+    keyed = rained.withColumn("hour_key_id", hour_key(F.col("datetime"))).repartition("station_id", "hour_key_id")
+    kept = keyed.groupBy("station_id", "hour_key_id", "datetime").agg(
         F.max_by(payload, F.struct("day", "first_seq")).alias("b")
     )
     return kept.select(
         F.col("b.first_seq").alias("live_key_id"),
         "station_id",
-        hour_key(F.col("datetime")).alias("hour_key_id"),
+        "hour_key_id",
         "datetime",
         F.hour("datetime").alias("hour"),
         day_key(F.col("datetime")).alias("time_key_id"),

@@ -61,9 +61,7 @@ def with_baseline(bursts: DataFrame, tick_state: DataFrame | None, cfg: EtlConfi
             F.unix_micros("edge_ts").alias("_t"),
         ).select(*b.columns)
         b = b.unionByName(s)
-    before = Window.partitionBy("station_id").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    prev = F.max("_edge").over(before)
-    looked = b.withColumn("_prev", prev).filter(~F.col("_state"))
+    looked = _previous_edge(b).filter(~F.col("_state"))
 
     fresh = F.col("_prev").isNotNull() & (
         F.col("_t") - F.col("_prev.t") < F.lit(cfg.max_age_seconds * 1_000_000)
@@ -84,6 +82,32 @@ def with_baseline(bursts: DataFrame, tick_state: DataFrame | None, cfg: EtlConfi
     )
 
 
+_BUCKET_MICROS = 3600 * 1_000_000
+
+
+def _previous_edge(b: DataFrame) -> DataFrame:
+    """Add ``_prev``: the greatest ``_edge`` with a time strictly before ``_t``, per station.
+
+    Rows are split into hour buckets of ``_t``.  Inside a bucket a range
+    window finds the greatest earlier edge; across buckets the greatest edge
+    of all earlier buckets comes from a prefix maximum over per-bucket
+    maxima (one row per station-hour).  A busy station is thus spread over
+    many tasks instead of one window partition.
+    """
+    b = b.withColumn("_bucket", F.floor(F.col("_t") / F.lit(_BUCKET_MICROS)))
+    inside = Window.partitionBy("station_id", "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    with_inside = b.withColumn("_prev_in", F.max("_edge").over(inside))
+    # derived from the windowed rows so both branches share one shuffle
+    per_bucket = with_inside.groupBy("station_id", "_bucket").agg(F.max("_edge").alias("_bucket_max"))
+    earlier = Window.partitionBy("station_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select("station_id", "_bucket", F.max("_bucket_max").over(earlier).alias("_prev_out"))
+    return (
+        with_inside.join(carry, ["station_id", "_bucket"], "left")
+        .withColumn("_prev", F.greatest("_prev_in", "_prev_out"))
+        .drop("_prev_in", "_prev_out", "_bucket")
+    )
+
+
 def rain_of_ticks(ticks: Column, cfg: EtlConfig = DEFAULT) -> Column:
     """Millimetres for a tick count, computed in decimal so 3 ticks are 0.3 mm."""
     mm = ticks.cast("decimal(20,0)") * F.lit(str(cfg.mm_per_tick)).cast("decimal(12,6)")
