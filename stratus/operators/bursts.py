@@ -32,9 +32,12 @@ def sessionize(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Tag each reading with its burst.
 
     Adds ``burst_no`` (1, 2, ... within the station's day file), ``pos``
-    (0-based position inside the burst), ``n`` (burst size) and ``step``
-    (tick change from the previous reading of the same burst, null for the
-    first).  Expects one row per ``seq`` and a ``file_name`` column.
+    (0-based position inside the burst), ``n`` (burst size), ``step`` (tick
+    change from the previous reading of the same burst, null for the first)
+    and the common session columns ``_ord`` (order inside the burst),
+    ``is_first`` and ``is_middle``.  Expects one row per ``seq`` and a
+    ``file_name`` column.  Each station's day file is one window partition;
+    ``sessionize_bucketed`` splits it into hours.
     """
     day_order = Window.partitionBy(*_DAY_KEYS).orderBy("ts", "seq")
     prev_ts = F.lag("ts").over(day_order)
@@ -56,6 +59,9 @@ def sessionize(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
         .withColumn("pos", F.row_number().over(burst_order) - 1)
         .withColumn("n", F.count(F.lit(1)).over(whole_burst))
         .withColumn("step", F.col("ticks") - F.lag("ticks").over(burst_order))
+        .withColumn("_ord", F.col("pos"))
+        .withColumn("is_first", F.col("pos") == 0)
+        .withColumn("is_middle", F.col("pos") == F.floor(F.col("n") / 2))
     )
 
 
@@ -80,26 +86,28 @@ def _mean2(total: Column, count: Column) -> Column:
 def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """One row per burst: its edges, glitch flag, tick steps and summary.
 
-    Columns: ``first_seq, station_id, day, last_seq, first_ts, last_ts,
-    readings, first_tick, last_tick, internal_glitch`` (the burst edges),
-    ``pos_ticks`` (sum of positive steps), ``min_step`` (most negative step),
-    ``held_readings``/``new_readings`` (by origin) and the summary
-    ``datetime, temp_c, press_pa, humidity_perc, humidity_soil_raw,
-    humidity_soil``.
+    ``sessions`` are sessionized readings (``sessionize`` or
+    ``sessionize_bucketed``).  Columns: ``first_seq, station_id, day,
+    last_seq, first_ts, last_ts, readings, first_tick, last_tick,
+    internal_glitch`` (the burst edges), ``pos_ticks`` (sum of positive
+    steps), ``min_step`` (most negative step), ``held_readings`` /
+    ``new_readings`` (by origin) and the summary ``datetime, temp_c,
+    press_pa, humidity_perc, humidity_soil_raw, humidity_soil`` plus
+    ``temp_gap`` (mean difference of the two temperature sensors).
     """
     has_src = "src" in sessions.columns
     aggs = [
-        F.min_by("seq", "pos").alias("first_seq"),
-        F.max_by("seq", "pos").alias("last_seq"),
+        F.min_by("seq", "_ord").alias("first_seq"),
+        F.max_by("seq", "_ord").alias("last_seq"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("readings"),
-        F.min_by("ticks", "pos").alias("first_tick"),
-        F.max_by("ticks", "pos").alias("last_tick"),
+        F.min_by("ticks", "_ord").alias("first_tick"),
+        F.max_by("ticks", "_ord").alias("last_tick"),
         F.coalesce(F.max(F.abs("step") > F.lit(cfg.max_jump)), F.lit(False)).alias("internal_glitch"),
         F.coalesce(F.sum(F.greatest(F.col("step"), F.lit(0))), F.lit(0)).cast("bigint").alias("pos_ticks"),
         F.min("step").alias("min_step"),
-        F.max(F.when(F.col("pos") == F.floor(F.col("n") / 2), F.col("ts"))).alias("datetime"),
+        F.max(F.when(F.col("is_middle"), F.col("ts"))).alias("datetime"),
         F.sum(_dec("temp1") + _dec("temp2")).alias("_s_temp"),
         F.sum(_dec("press")).alias("_s_press"),
         F.sum(_dec("hum")).alias("_s_hum"),
@@ -127,9 +135,16 @@ def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     )
 
 
+def sessions_for(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """Sessionized readings: hour-bucketed by default, whole day files in the as-written mode."""
+    if cfg.drop_burst_head:
+        return sessionize(cluster_by_day(readings), cfg)
+    return sessionize_bucketed(readings, cfg)
+
+
 def bursts_from_readings(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
-    """Cluster, sessionize and aggregate valid readings into the burst table."""
-    return burst_table(sessionize(cluster_by_day(readings), cfg), cfg)
+    """Sessionize valid readings and aggregate them into the burst table."""
+    return burst_table(sessions_for(readings, cfg), cfg)
 
 
 EDGE_COLUMNS = [
@@ -156,3 +171,79 @@ def carry_over_bursts(bursts: DataFrame) -> DataFrame:
     return bursts.filter(F.col("held_readings") > 0).select(
         "first_seq", "station_id", "day", "held_readings", "new_readings"
     )
+
+
+# ---------------------------------------------------------------- hot-day sessionization
+
+_BUCKET_MICROS = 3600 * 1_000_000
+
+
+def sessionize_bucketed(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """Sessionized readings with each station's day file split into hour buckets.
+
+    Gives the same bursts as ``sessionize(cluster_by_day(readings))`` in
+    the default mode, but no window partition holds more than one hour of
+    one station's readings, so a station that sends a large share of all
+    data is spread over many tasks:
+
+    * inside a bucket, windows give each reading its predecessor and rank;
+    * per bucket, the last reading and the row count are kept (one row per
+      station-hour); a window over those small rows gives each bucket the
+      last reading before it and the number of readings before it;
+    * a reading opens a burst after a gap of ``gap_seconds`` or more; the
+      burst id is the day-wide index of its opening reading, carried into
+      later buckets the same way, and the next opening index (carried
+      backwards) gives each reading its burst's size, hence the middle one;
+    * ``burst_table`` then aggregates partially per bucket before its exchange.
+    """
+    if cfg.drop_burst_head:
+        raise ValueError("sessionize_bucketed builds the default bursts; use sessionize for the as-written mode")
+    keys = [*_DAY_KEYS, "_bucket"]
+    r = readings.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(_BUCKET_MICROS)))
+    r = r.repartition(*keys).dropDuplicates([*keys, "seq"])
+    inside = Window.partitionBy(*keys).orderBy("ts", "seq")
+    r = r.select(
+        "*",
+        F.lag("ts").over(inside).alias("_lag_ts"),
+        F.lag("ticks").over(inside).alias("_lag_tick"),
+        F.row_number().over(inside).alias("_rn"),
+    )
+    day_buckets = Window.partitionBy(*_DAY_KEYS).orderBy("_bucket")
+    stats = r.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        F.max(F.struct("ts", "seq", "ticks")).alias("_last"),
+    ).select(
+        *keys,
+        F.lag("_last").over(day_buckets).alias("_prev_last"),
+        F.coalesce(F.sum("_cnt").over(day_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_cnt").over(day_buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+    )
+    r = r.join(stats, keys, "left")
+    prev_ts = F.coalesce(F.col("_lag_ts"), F.col("_prev_last.ts"))
+    prev_tick = F.when(F.col("_lag_ts").isNotNull(), F.col("_lag_tick")).otherwise(F.col("_prev_last.ticks"))
+    opens = prev_ts.isNull() | (F.unix_micros("ts") - F.unix_micros(prev_ts) >= F.lit(cfg.gap_seconds * 1_000_000))
+    r = r.withColumn("_opens", opens).withColumn("_g", F.col("_offset") + F.col("_rn") - 1).withColumn(
+        "step", F.when(~F.col("_opens"), F.col("ticks") - prev_tick)
+    )
+    # the burst is identified by the day-wide index of its opening reading; its
+    # size follows from the index of the next opening reading (or the day's end)
+    open_g = F.when(F.col("_opens"), F.col("_g"))
+    r = r.withColumn(
+        "_start_in", F.max(open_g).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).withColumn(
+        "_next_in", F.min(open_g).over(inside.rowsBetween(1, Window.unboundedFollowing))
+    )
+    carry = r.groupBy(*keys).agg(
+        F.max(open_g).alias("_b_max"), F.min(open_g).alias("_b_min")
+    ).select(
+        *keys,
+        F.max("_b_max").over(day_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.min("_b_min").over(day_buckets.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+    )
+    r = r.join(carry, keys, "left").withColumn("burst_no", F.coalesce("_start_in", "_carry"))
+    size = F.coalesce("_next_in", "_carry_next", "_total") - F.col("burst_no")
+    r = r.withColumn("_mid", F.col("_g") == F.col("burst_no") + F.floor(size / 2))
+
+    return r.withColumn("_ord", F.col("_g")).withColumn("is_first", F.col("_opens")).withColumn(
+        "is_middle", F.col("_mid")
+    )

@@ -307,7 +307,7 @@ def _cycle_emitted(p: Pipeline, as_of) -> DataFrame:
     Held bursts still offer their counter edge, so rain is computed over all
     bursts before the held ones are removed.
     """
-    held = cycle.held_bursts(p.sessions, as_of).filter(F.col("pos") == 0).select(
+    held = cycle.held_bursts(p.sessions, as_of).filter(F.col("is_first")).select(
         F.col("seq").alias("first_seq")
     )
     rained = p.rained.join(held, "first_seq", "left_anti")

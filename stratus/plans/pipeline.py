@@ -88,7 +88,7 @@ class Pipeline:
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return B.sessionize(B.cluster_by_day(self.readings), self.cfg)
+        return B.sessions_for(self.readings, self.cfg)
 
     @cached_property
     def bursts(self) -> DataFrame:

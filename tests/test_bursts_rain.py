@@ -71,3 +71,16 @@ def test_state_edge_orders_before_burst_at_same_time(spark):
     )
     (row,) = p.rained.collect()
     assert row.baseline_from == "own"
+
+
+def test_bucketed_sessions_match_whole_day_windows(spark):
+    from stratus.operators import bursts as B
+
+    # bursts crossing hour boundaries, a long chain, ties within a second and copies
+    spec = "3590:1 3600:2 3690:3 3785:4 3800:5 7199:6 7200:9 7300:9 7300:10 86390:11"
+    lines = tick_lines(spec) + tick_lines("3600:2")
+    raw = raw_frame(spark, lines).union(raw_frame(spark, tick_lines("3590:1")))
+    p = Pipeline(spark, raw=raw, held=empty(spark, schemas.HELD_LINES), state=empty(spark, schemas.TICK_STATE))
+    simple = B.burst_table(B.sessionize(B.cluster_by_day(p.readings)))
+    bucketed = B.burst_table(B.sessionize_bucketed(p.readings))
+    assert sorted(map(tuple, simple.collect())) == sorted(map(tuple, bucketed.collect()))
