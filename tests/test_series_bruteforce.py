@@ -143,3 +143,14 @@ def test_outages(data):
                 want.add((sid, a["ts"], b["ts"], gap))
     got = {(r.station_id, r.gap_start, r.gap_end, r.gap_s) for r in jobs.station_outages(spark, base).collect()}
     assert got == want
+
+
+def test_soil_class_transitions(data):
+    spark, base, _, live = data
+    want = set()
+    for sid, rows in _by_station(live).items():
+        for a, b in zip(rows, rows[1:]):
+            if a["humidity_soil"] != b["humidity_soil"]:
+                want.add((sid, b["datetime"], a["humidity_soil"], b["humidity_soil"]))
+    got = {(r.station_id, r.datetime, r.from_class, r.to_class) for r in jobs.soil_class_transitions(spark, base).collect()}
+    assert got == want
