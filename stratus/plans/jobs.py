@@ -286,16 +286,51 @@ def open_burst_holdback(spark: SparkSession, base: str, as_of=AS_OF) -> DataFram
     return cycle.held_bursts(p.sessions, as_of).select("seq", "station_id", "file_name", "line")
 
 
-def live_upsert(spark: SparkSession, base: str) -> DataFrame:
+def live_upsert_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The live table after the upsert, as a single lazy plan (no writes)."""
     p = Pipeline(spark, base)
     return cycle.upsert_live(p.table("live_store"), p.live.select(*facts.LIVE_COLUMNS))
 
 
-def hourly_refresh(spark: SparkSession, base: str) -> DataFrame:
+def hourly_refresh_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly table after the refresh, as a single lazy plan (no writes)."""
     live, hour = _stores(spark, base)
     return cycle.refresh_hours(live, hour)
 
 
+def live_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert the rebuilt live rows into a copy of the stored live table.
+
+    The copy is laid out by day under a fresh folder of the shared folder;
+    only touched day partitions are rewritten.  Returns the table read back.
+    """
+    from stratus.plans import upserts
+    from stratus.session import new_run_dir
+
+    p = Pipeline(spark, base)
+    path = new_run_dir(spark, "live_upsert") + "/live"
+    upserts.create_fact_table(p.table("live_store"), path)
+    upserts.upsert_live_table(spark, path, p.live.select(*facts.LIVE_COLUMNS))
+    return upserts.read_live(spark, path)
+
+
+def hourly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the hours with changed live rows in copies of the stored tables.
+
+    Rewrites the touched day partitions of the hourly table, then clears the
+    dirty flags of the live table.  Returns the hourly table read back.
+    """
+    from stratus.plans import upserts
+    from stratus.session import new_run_dir
+
+    live, hour = _stores(spark, base)
+    run = new_run_dir(spark, "hourly_refresh")
+    upserts.create_fact_table(live, run + "/live")
+    upserts.create_fact_table(hour, run + "/hourly")
+    upserts.refresh_hourly_table(spark, run + "/live", run + "/hourly")
+    return upserts.read_hourly(spark, run + "/hourly")
+
+
 def hourly_changed_scope(spark: SparkSession, base: str) -> DataFrame:
     live, _ = _stores(spark, base)
     return cycle.changed_scope_hours(live)

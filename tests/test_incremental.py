@@ -107,3 +107,15 @@ def test_upsert_keeps_stored_ids_and_other_rows(spark):
     again = {r.datetime.hour: r for r in cycle.upsert_live(cycle.upsert_live(stored, new), new).collect()}
     assert {h: (r.live_key_id, r.temp_c) for h, r in again.items()} == {h: (r.live_key_id, r.temp_c) for h, r in out.items()}
     assert facts.LIVE_COLUMNS == list(cycle.upsert_live(stored, new).columns)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_table_jobs_match_their_plans(spark, data_dir, folder):
+    import os
+
+    from compare import rows_of_spark
+    from stratus.plans import jobs
+
+    base = os.path.join(data_dir, folder)
+    assert rows_of_spark(jobs.live_upsert(spark, base))[1] == rows_of_spark(jobs.live_upsert_plan(spark, base))[1]
+    assert rows_of_spark(jobs.hourly_refresh(spark, base))[1] == rows_of_spark(jobs.hourly_refresh_plan(spark, base))[1]
