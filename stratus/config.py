@@ -20,7 +20,7 @@ class EtlConfig:
     """Bounds, thresholds and behaviour switches of the ETL.
 
     The defaults build the intended results.  ``as_written()`` returns the
-    settings that reproduce the original single-station loader's numbers:
+    legacy-compatible settings, matching tables written by the legacy loader:
     it lost the first reading of every burst but the first of a day, treated
     a saved counter as fresh only for 3 seconds, and stored rain truncated to
     whole millimetres.
@@ -49,7 +49,7 @@ class EtlConfig:
     soil_breaks: tuple = SOIL_BREAKS
     soil_labels: tuple = SOIL_LABELS
 
-    # as-written switches
+    # legacy-compatible switches
     drop_burst_head: bool = False
     truncate_rain: bool = False
 

@@ -49,7 +49,7 @@ def sessionize(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
         F.sum("_opens").over(day_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
     if cfg.drop_burst_head:
-        # the original loader lost the reading that opened every burst after
+        # the legacy loader lost the reading that opened every burst after
         # the first one of a day file
         tagged = tagged.filter((F.col("_opens") == 0) | (F.col("burst_no") == 1))
     burst_order = Window.partitionBy(*_DAY_KEYS, "burst_no").orderBy("ts", "seq")
@@ -136,7 +136,7 @@ def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
 
 
 def sessions_for(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
-    """Sessionized readings: hour-bucketed by default, whole day files in the as-written mode."""
+    """Sessionized readings: hour-bucketed by default, whole day files in the legacy-compatible mode."""
     if cfg.drop_burst_head:
         return sessionize(cluster_by_day(readings), cfg)
     return sessionize_bucketed(readings, cfg)
@@ -197,7 +197,7 @@ def sessionize_bucketed(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFr
     * ``burst_table`` then aggregates partially per bucket before its exchange.
     """
     if cfg.drop_burst_head:
-        raise ValueError("sessionize_bucketed builds the default bursts; use sessionize for the as-written mode")
+        raise ValueError("sessionize_bucketed builds the default bursts; use sessionize for the legacy-compatible mode")
     keys = [*_DAY_KEYS, "_bucket"]
     r = readings.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(_BUCKET_MICROS)))
     r = r.repartition(*keys).dropDuplicates([*keys, "seq"])

@@ -102,7 +102,7 @@ def hourly_soil_mode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def as_written_live_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Per-burst rows under the original loader's behaviour (lost burst heads,
+    """Per-burst rows in the legacy-compatible mode (lost burst heads,
     3-second counter freshness, rain truncated to whole millimetres)."""
     live = Pipeline(spark, base, cfg=DEFAULT.as_written()).live
     return live.select(

@@ -1,4 +1,4 @@
-"""A nine-line day traced by hand, in default and as-written modes."""
+"""A nine-line day traced by hand, in default and legacy-compatible modes."""
 
 import datetime as dt
 
