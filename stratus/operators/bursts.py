@@ -199,50 +199,73 @@ def sessionize_bucketed(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFr
     if cfg.drop_burst_head:
         raise ValueError("sessionize_bucketed builds the default bursts; use sessionize for the legacy-compatible mode")
     keys = [*_DAY_KEYS, "_bucket"]
+    gap = F.lit(cfg.gap_seconds * 1_000_000)
     r = readings.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(_BUCKET_MICROS)))
     r = r.repartition(*keys).dropDuplicates([*keys, "seq"])
+
+    # inside a bucket: predecessor, rank, and the local openers (the bucket's
+    # first reading is decided later, against the previous bucket)
     inside = Window.partitionBy(*keys).orderBy("ts", "seq")
-    r = r.select(
+    lag_ts = F.lag("ts").over(inside)
+    r = r.select("*", lag_ts.alias("_lag_ts"), F.lag("ticks").over(inside).alias("_lag_tick"),
+                 F.row_number().over(inside).alias("_rn"))
+    local_open = F.col("_lag_ts").isNotNull() & (F.unix_micros("ts") - F.unix_micros("_lag_ts") >= gap)
+    open_rn = F.when(local_open, F.col("_rn"))
+    r = r.withColumn("_local_open", local_open).select(
         "*",
-        F.lag("ts").over(inside).alias("_lag_ts"),
-        F.lag("ticks").over(inside).alias("_lag_tick"),
-        F.row_number().over(inside).alias("_rn"),
+        F.max(open_rn).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_start_rn"),
+        F.min(open_rn).over(inside.rowsBetween(1, Window.unboundedFollowing)).alias("_next_rn"),
     )
-    day_buckets = Window.partitionBy(*_DAY_KEYS).orderBy("_bucket")
-    stats = r.groupBy(*keys).agg(
+
+    # one summary row per bucket, stitched along the day file
+    per_bucket = r.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_cnt"),
+        F.min("ts").alias("_first_ts"),
         F.max(F.struct("ts", "seq", "ticks")).alias("_last"),
-    ).select(
-        *keys,
+        F.max(open_rn).alias("_max_open_rn"),
+        F.min(open_rn).alias("_min_open_rn"),
+    )
+    day_buckets = Window.partitionBy(*_DAY_KEYS).orderBy("_bucket")
+    b = per_bucket.select(
+        "*",
         F.lag("_last").over(day_buckets).alias("_prev_last"),
         F.coalesce(F.sum("_cnt").over(day_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_cnt").over(day_buckets.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
     )
-    r = r.join(stats, keys, "left")
-    prev_ts = F.coalesce(F.col("_lag_ts"), F.col("_prev_last.ts"))
-    prev_tick = F.when(F.col("_lag_ts").isNotNull(), F.col("_lag_tick")).otherwise(F.col("_prev_last.ticks"))
-    opens = prev_ts.isNull() | (F.unix_micros("ts") - F.unix_micros(prev_ts) >= F.lit(cfg.gap_seconds * 1_000_000))
+    first_opens = F.col("_prev_last").isNull() | (
+        F.unix_micros("_first_ts") - F.unix_micros("_prev_last.ts") >= gap
+    )
+    b = b.withColumn("_first_opens", first_opens).withColumn(
+        # day-wide index of the last and of the first opening reading in the bucket
+        "_last_open_g",
+        F.coalesce(F.col("_offset") + F.col("_max_open_rn") - 1, F.when(F.col("_first_opens"), F.col("_offset"))),
+    ).withColumn(
+        "_first_open_g",
+        F.when(F.col("_first_opens"), F.col("_offset")).otherwise(F.col("_offset") + F.col("_min_open_rn") - 1),
+    )
+    b = b.select(
+        *keys, "_prev_last", "_offset", "_total", "_first_opens",
+        F.max("_last_open_g").over(day_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.min("_first_open_g").over(day_buckets.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+    )
+    r = r.join(b, keys, "left")
+
+    first = F.col("_rn") == 1
+    opens = F.when(first, F.col("_first_opens")).otherwise(F.col("_local_open"))
+    prev_tick = F.when(first, F.col("_prev_last.ticks")).otherwise(F.col("_lag_tick"))
     r = r.withColumn("_opens", opens).withColumn("_g", F.col("_offset") + F.col("_rn") - 1).withColumn(
         "step", F.when(~F.col("_opens"), F.col("ticks") - prev_tick)
     )
     # the burst is identified by the day-wide index of its opening reading; its
     # size follows from the index of the next opening reading (or the day's end)
-    open_g = F.when(F.col("_opens"), F.col("_g"))
-    r = r.withColumn(
-        "_start_in", F.max(open_g).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn(
-        "_next_in", F.min(open_g).over(inside.rowsBetween(1, Window.unboundedFollowing))
-    )
-    carry = r.groupBy(*keys).agg(
-        F.max(open_g).alias("_b_max"), F.min(open_g).alias("_b_min")
-    ).select(
-        *keys,
-        F.max("_b_max").over(day_buckets.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.min("_b_min").over(day_buckets.rowsBetween(1, Window.unboundedFollowing)).alias("_carry_next"),
+    start = F.coalesce(
+        F.col("_offset") + F.col("_start_rn") - 1,
+        F.when(F.col("_first_opens"), F.col("_offset")),
+        F.col("_carry"),
     )
-    r = r.join(carry, keys, "left").withColumn("burst_no", F.coalesce("_start_in", "_carry"))
-    size = F.coalesce("_next_in", "_carry_next", "_total") - F.col("burst_no")
-    r = r.withColumn("_mid", F.col("_g") == F.col("burst_no") + F.floor(size / 2))
+    nxt = F.coalesce(F.col("_offset") + F.col("_next_rn") - 1, F.col("_carry_next"), F.col("_total"))
+    r = r.withColumn("burst_no", start).withColumn("_size", nxt - F.col("burst_no"))
+    r = r.withColumn("_mid", F.col("_g") == F.col("burst_no") + F.floor(F.col("_size") / 2))
 
     return r.withColumn("_ord", F.col("_g")).withColumn("is_first", F.col("_opens")).withColumn(
         "is_middle", F.col("_mid")
