@@ -43,11 +43,12 @@ SPACED = _ascii_class(b" \t\n\v\f\r", True)
 ALPHANUMERIC = _ascii_class(bytes(c for c in range(128) if not chr(c).isalnum()), True)
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    """A random number for each byte; capital and small ASCII letters share theirs."""
+@lru_cache(maxsize=2)
+def _byte_values(fold_case: bool) -> np.ndarray:
+    """A random number for each byte; with ``fold_case``, ASCII capitals have that of their small letter."""
     values = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     return values
 
 
@@ -70,6 +71,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """A 64-bit hash of each span of ``data``, equal for equal bytes wherever they stand."""
+    power, inverse = _powers(max(SLICE_BYTES.bit_length(), int(len(data)).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_values(fold_case)[data] * power[: len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offset of each text, with the end of the last."""
     if isinstance(column, pa.ChunkedArray):
@@ -104,11 +113,6 @@ def words(data: np.ndarray, offsets: np.ndarray, word_class: np.ndarray = SPACED
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    bits = max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
-    power, inverse = _powers(bits)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * power[: len(data)], out=total[1:])
-    hashed = mix((total[end] - total[start]) * inverse[start])
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(text, start, end, hashed, first)
+    return Words(text, start, end, span_hashes(data, start, end), first)
