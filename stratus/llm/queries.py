@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.byte_bpe import encode_and_decode
+from stratus.llm.language_filters import identify_languages, learn_languages
+from stratus.llm.license_scan import scan_licenses
 from stratus.llm.near_duplicates import near_duplicates
+from stratus.llm.source_mix import document_sizes, mix_sources
 from stratus.llm.token_store import read_documents, write_token_store
 from stratus.session import new_run_dir, table_path
 
@@ -35,3 +38,28 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return encode_and_decode(_table(spark, folder, "documents")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256")
     )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of all sources by weight takes."""
+    return mix_sources(document_sizes(_table(spark, folder, "documents"))).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies"
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    filters = learn_languages(docs.where(F.coalesce(_fold(4) != 2, F.lit(False))))
+    found = identify_languages(docs, filters)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return scan_licenses(_table(spark, folder, "documents"))
