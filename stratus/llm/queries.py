@@ -9,6 +9,7 @@ from stratus.llm.byte_bpe import encode_and_decode
 from stratus.llm.language_filters import identify_languages, learn_languages
 from stratus.llm.license_scan import scan_licenses
 from stratus.llm.near_duplicates import near_duplicates
+from stratus.llm.personal_data import KINDS, find_personal_data, learn_field
 from stratus.llm.source_mix import document_sizes, mix_sources
 from stratus.llm.token_store import read_documents, write_token_store
 from stratus.session import new_run_dir, table_path
@@ -63,3 +64,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents name or quote."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    docs = _table(spark, folder, "documents")
+    found = find_personal_data(docs, learn_field(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("found", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
