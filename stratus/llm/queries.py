@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratus.llm.byte_bpe import encode_and_decode
 from stratus.llm.language_filters import identify_languages, learn_languages
 from stratus.llm.license_scan import scan_licenses
+from stratus.llm.maxent_lm import score, train
 from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.personal_data import KINDS, find_personal_data, learn_field
 from stratus.llm.source_mix import document_sizes, mix_sources
@@ -77,3 +78,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("found", lambda s: s["by_pattern"])
     counts = [F.size(F.filter("found", lambda s, k=kind: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False))
+    model = train(docs.where(~held_out))
+    return score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
