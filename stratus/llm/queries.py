@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.byte_bpe import encode_and_decode
+from stratus.llm.cap_join import similar_vectors
 from stratus.llm.language_filters import identify_languages, learn_languages
 from stratus.llm.license_scan import scan_licenses
 from stratus.llm.maxent_lm import score, train
@@ -88,3 +89,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of similar vectors of each embedding, and how many others it is similar to."""
+    return similar_vectors(_table(spark, folder, "embeddings"))
