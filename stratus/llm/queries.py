@@ -14,6 +14,7 @@ from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.personal_data import KINDS, find_personal_data, learn_field
 from stratus.llm.source_mix import document_sizes, mix_sources
 from stratus.llm.token_store import read_documents, write_token_store
+from stratus.llm.vector_search import nearest
 from stratus.session import new_run_dir, table_path
 
 #: Closes each document in the token store.
@@ -94,3 +95,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The group of similar vectors of each embedding, and how many others it is similar to."""
     return similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours, in the whole table, of every fiftieth embedding."""
+    table = _table(spark, folder, "embeddings")
+    return nearest(table, table.where("vec_id % 50 = 0"))
