@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.blocks import dealt, roots, runs, shared
 from stratus.llm.components import components
 from stratus.llm.tables import stored
 from stratus.llm.vectors import matrix, unit, usable
@@ -61,58 +62,19 @@ def _compare(ids: np.ndarray, rows: np.ndarray, weight: np.ndarray, chunk: np.nd
     np.fill_diagonal(close, False)
     if chunk.min() != chunk.max():  # two blocks meet: each is compared in itself elsewhere
         close &= chunk[:, None] != chunk[None, :]
-    fresh = close.copy()
-    if close.any():
-        # a pair counts in the first cap that it shares
-        owner = np.repeat(np.arange(len(caps)), [len(c) for c in caps])
-        flat = np.concatenate(caps)
-        owner, flat = owner[flat < cap], flat[flat < cap]
-        known, place, times = np.unique(flat, return_inverse=True, return_counts=True)
-        often = np.flatnonzero(times > 1)
-        column = np.full(len(known), -1)
-        column[often] = np.arange(len(often))
-        for low in range(0, len(often), 512):
-            here = (column[place] >= low) & (column[place] < low + 512)
-            holds = np.zeros((len(ids), min(512, len(often) - low)), np.float32)
-            holds[owner[here], column[place[here]] - low] = 1
-            fresh &= holds @ holds.T == 0
-    root = ids.copy()
-    a, b = np.nonzero(close)
-    while True:
-        now = root.copy()
-        np.minimum.at(now, a, root[b])
-        if (now == root).all():
-            return fresh @ weight, root
-        root = now
+    fresh = close
+    if close.any():  # a pair counts in the first cap that it shares
+        owner, flat = np.repeat(np.arange(len(caps)), [len(c) for c in caps]), np.concatenate(caps)
+        fresh = close & (shared(owner[flat < cap], flat[flat < cap], len(ids)) == 0)
+    return fresh @ weight, roots(ids, close)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes blocks one after another, sorted by their key."""
-    held: list[pa.Table] = []
-    key = None
-
-    def done() -> pa.RecordBatch:
-        rows = pa.concat_tables(held).combine_chunks()
-        ids = rows["rep"].to_numpy()
-        caps = [np.asarray(c) for c in rows["caps"].to_numpy()]
-        n, root = _compare(ids, matrix(rows["vector"]), rows["weight"].to_numpy(), rows["chunk"].to_numpy(), key[1], caps)
+    for (_, cap, _, _), rows in runs(batches, ["size", "cap", "low", "high"]):
+        ids, caps = rows["rep"].to_numpy(), [np.asarray(c) for c in rows["caps"].to_numpy()]
+        n, root = _compare(ids, matrix(rows["vector"]), rows["weight"].to_numpy(), rows["chunk"].to_numpy(), cap, caps)
         some = (n > 0) | (root != ids)
-        return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(n[some].astype(np.int64)), pa.array(root[some])], ["rep", "n", "root"])
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        keys = np.stack([batch.column(c).to_numpy() for c in ("size", "cap", "low", "high")], axis=1).astype(np.int64)
-        cut = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        for a, b in zip([0, *cut.tolist()], [*cut.tolist(), len(keys)]):
-            if a == b:
-                continue
-            if held and key != tuple(keys[a]):
-                yield done()
-                held = []
-            key = tuple(keys[a])
-            held.append(table.slice(a, b - a))
-    if held:
-        yield done()
+        yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(n[some].astype(np.int64)), pa.array(root[some])], ["rep", "n", "root"])
 
 
 def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -149,19 +111,8 @@ def similar_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str =
     sizes = in_caps.select(F.size("vector").alias("size"), F.explode("caps").alias("cap")).groupBy("size", "cap").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"), F.count("*").alias("n")
     ).where("n > 1").drop("n")
-    # a vector of a large cap goes to each pair of chunks that its own is part of
-    chunk = F.pmod(F.xxhash64("rep"), F.col("chunks")).cast("int")
-    blocks = (
-        members.join(sizes, ["size", "cap"]).withColumn("chunk", chunk)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumn("low", F.least("chunk", "other")).withColumn("high", F.greatest("chunk", "other"))
-    )
-    key = ["size", "cap", "low", "high"]
-    found = stored(
-        blocks.select(*key, "chunk", "rep", "weight", "vector", "caps").repartition(*key).sortWithinPartitions(*key)
-        .mapInArrow(_links, "rep long, n long, root long"),
-        "links",
-    )
+    blocks = dealt(members.join(sizes, ["size", "cap"]), ["size", "cap"], F.col("rep"))
+    found = stored(blocks.mapInArrow(_links, "rep long, n long, root long"), "links")
     counts = found.groupBy("rep").agg(F.sum("n").alias("n"))
     own = classes.join(counts, "rep", "left").select("vector", "rep", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n"))
     copies = good.join(own, "vector").select("vec_id", "rep", "n")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.llm.blocks import dealt, roots, runs, shared
 from stratus.llm.components import components
 from stratus.llm.shingles import SIMILAR_PERCENT, shingle_sets
 from stratus.llm.tables import bound_batches, stored
@@ -26,6 +27,8 @@ from stratus.llm.text_arrays import mix, utf8
 #: 0.999, one of 0.9 always, one of 0.3 in 1 of 240 cases.
 BANDS, ROWS = 64, 8
 _RING_BITS = 20
+#: Buckets of more members are compared inside tasks, in chunks of this size, instead of as pairs.
+PAIRED, BLOCK = 24, 512
 
 
 @lru_cache(maxsize=1)
@@ -98,8 +101,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bucket, all classes are compared with the least and the greatest; these
     links join most of a group.  Only in buckets that still hold several
     components, the classes outside the largest are compared with every class
-    of another component.  So a large group of copies costs a few comparisons a
-    member, and no pair that could join two components is left out.
+    of another component; in large ones that happens block by block, and one link
+    a member leaves a block.  So no pair that could join two components is left
+    out, and no step lists the pairs of a large group.
 
     A null or empty text, or one without words, has no shingle and no link.
     Rows that repeat an id belong to the same component.  A row without an id is
@@ -130,27 +134,55 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = stored(source.join(wanted, "doc_id", "left_semi"), "candidates")
     links = stored(_links(first, texts), "links")
 
-    rest = _open_pairs(members, components(links)).join(first, ["a", "b"], "left_anti")
-    all_links = links.union(_links(rest, texts)).union(copies)
+    small, large = _open_buckets(members, components(links))
+    rest = _open_pairs(small).join(first, ["a", "b"], "left_anti")
+    all_links = links.union(_links(rest, texts)).union(_links_in_blocks(large, texts)).union(copies)
     found = components(all_links)
     joined = sketches.select("doc_id", "n_shingles").join(found, sketches.doc_id == found.node, "left")
     component = F.coalesce("component", "doc_id")
     return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
-def _open_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of different components that share a bucket and have an end outside its largest component."""
-    placed = members.select("bucket", "rep").distinct().join(found, F.col("rep") == found.node, "left").select(
+def _open_buckets(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets that hold several components, with their own and the largest one.
+
+    The second table has the buckets of more than ``PAIRED`` members, with the number of their chunks.
+    """
+    placed = members.select("bucket", "rep").join(found, F.col("rep") == found.node, "left").select(
         "bucket", "rep", F.coalesce("component", "rep").alias("part")
     )
-    largest = (
+    buckets = (
         placed.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-        .where("parts > 1").select("bucket", F.col("top.part").alias("main"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"), F.sum("n").alias("size"))
+        .where("parts > 1").select("bucket", F.col("top.part").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("chunks"), "size")
     )
-    open_ = placed.join(largest, "bucket")
+    open_ = stored(placed.join(buckets, "bucket"), "open")
+    return open_.where(F.col("size") <= PAIRED), open_.where(F.col("size") > PAIRED)
+
+
+def _open_pairs(open_: DataFrame) -> DataFrame:
+    """Pairs of different components that share a bucket and have an end outside its largest component."""
     outside = open_.where("part != main").select("bucket", F.col("rep").alias("x"), F.col("part").alias("x_part"))
     return (
         outside.join(open_.select("bucket", "rep", "part"), "bucket").where("part != x_part")
         .select(F.least("x", "rep").alias("a"), F.greatest("x", "rep").alias("b")).distinct()
     )
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows in runs(batches, ["bucket", "low", "high"]):
+        ids, chunk = rows["rep"].to_numpy(), rows["chunk"].to_numpy()
+        sets = list(shingle_sets(*utf8(rows["text"])))
+        size = np.fromiter(map(len, sets), np.int64, len(sets))
+        both = shared(np.repeat(np.arange(len(sets)), size), np.concatenate(sets), len(sets)).astype(np.int64)
+        close = (both > 0) & (100 * both >= SIMILAR_PERCENT * (size[:, None] + size[None, :] - both))
+        if chunk.min() != chunk.max():
+            close &= chunk[:, None] != chunk[None, :]
+        root = roots(ids, close)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[root != ids]), pa.array(root[root != ids])], ["a", "b"])
+
+
+def _links_in_blocks(open_: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join the similar members of each bucket, all compared with each other; one a member at most."""
+    members = open_.join(texts, open_.rep == texts.doc_id).select("bucket", "chunks", "rep", "text")
+    return dealt(members, ["bucket"], F.col("rep")).mapInArrow(_compare_blocks, "a long, b long")
