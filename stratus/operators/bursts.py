@@ -206,6 +206,7 @@ def sessionize_bucketed(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFr
     # inside a bucket: predecessor, rank, and the local openers (the bucket's
     # first reading is decided later, against the previous bucket)
     inside = Window.partitionBy(*keys).orderBy("ts", "seq")
+    backwards = Window.partitionBy(*keys).orderBy(F.desc("ts"), F.desc("seq"))
     lag_ts = F.lag("ts").over(inside)
     r = r.select("*", lag_ts.alias("_lag_ts"), F.lag("ticks").over(inside).alias("_lag_tick"),
                  F.row_number().over(inside).alias("_rn"))
@@ -214,7 +215,8 @@ def sessionize_bucketed(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFr
     r = r.withColumn("_local_open", local_open).select(
         "*",
         F.max(open_rn).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_start_rn"),
-        F.min(open_rn).over(inside.rowsBetween(1, Window.unboundedFollowing)).alias("_next_rn"),
+        # read backwards, the frame only grows; a frame up to the end would be scanned anew for each row
+        F.min(open_rn).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_rn"),
     )
 
     # one summary row per bucket, stitched along the day file

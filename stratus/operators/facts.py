@@ -29,11 +29,12 @@ HOUR_COLUMNS = [
 
 
 def hour_key(ts: Column) -> Column:
-    return F.date_format(ts, "yyyyMMddHH").cast("int")
+    """The hour as a number; null from the year 2148 on, where it no longer fits an integer."""
+    return F.date_format(ts, "yyyyMMddHH").try_cast("int")
 
 
 def day_key(ts: Column) -> Column:
-    return F.date_format(ts, "yyyyMMdd").cast("int")
+    return F.date_format(ts, "yyyyMMdd").try_cast("int")
 
 
 def hour_start_of_key(key: Column) -> Column:

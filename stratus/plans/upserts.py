@@ -3,7 +3,7 @@
 Both tables are partitioned by ``time_key_id``.  Each job reads only what it
 needs to decide which day partitions change, rebuilds those partitions'
 content, materialises it (``checkpoint``, in the shared folder) and replaces
-exactly those partitions with a dynamic overwrite.  Running a job again on
+exactly those partitions, also those that are left without a row.  Running a job again on
 the same input rewrites the same partitions with the same rows.
 """
 
@@ -15,24 +15,21 @@ from pyspark.sql import functions as F
 from stratus.operators import cycle, facts
 from stratus.session import shared_dir
 from stratus.sources import schemas
+from stratus.sources.partitions import replace_partitions, without_markers
 
 PARTS = ["time_key_id"]
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTS).parquet(path)
-
-
 def create_fact_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").partitionBy(*PARTS).parquet(path)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LIVE).parquet(path).select(*facts.LIVE_COLUMNS)
+    return without_markers(spark.read.schema(schemas.LIVE).parquet(path), PARTS).select(*facts.LIVE_COLUMNS)
 
 
 def read_hourly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.HOUR).parquet(path).select(*facts.HOUR_COLUMNS)
+    return without_markers(spark.read.schema(schemas.HOUR).parquet(path), PARTS).select(*facts.HOUR_COLUMNS)
 
 
 def upsert_live_table(spark: SparkSession, path: str, new_rows: DataFrame) -> None:
@@ -47,7 +44,7 @@ def upsert_live_table(spark: SparkSession, path: str, new_rows: DataFrame) -> No
     parts = new.select("time_key_id").unionByName(replaced).distinct().checkpoint()
     affected = stored.join(parts, "time_key_id", "left_semi")
     content = cycle.upsert_live(affected, new, top=top).checkpoint()
-    _overwrite(content, path)
+    replace_partitions(content, path, *PARTS, parts)
 
 
 def refresh_hourly_table(spark: SparkSession, live_path: str, hour_path: str) -> None:
@@ -62,9 +59,9 @@ def refresh_hourly_table(spark: SparkSession, live_path: str, hour_path: str) ->
     parts = recomputed.select("time_key_id").unionByName(stored_parts).distinct().checkpoint()
     kept = hour.join(parts, "time_key_id", "left_semi").join(changed, keys, "left_anti")
     content = kept.unionByName(recomputed).checkpoint()
-    _overwrite(content, hour_path)
+    replace_partitions(content, hour_path, *PARTS, parts)
 
     # acknowledge: every live row gets updated = 0 (only partitions holding other values change)
     dirty_parts = live.filter(~F.col("updated").eqNullSafe(F.lit(0))).select("time_key_id").distinct().checkpoint()
     cleared = cycle.acknowledge(live.join(dirty_parts, "time_key_id", "left_semi")).checkpoint()
-    _overwrite(cleared, live_path)
+    replace_partitions(cleared, live_path, *PARTS, dirty_parts)
