@@ -81,10 +81,12 @@ class LanguageFilters:
 
     def decide(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each text's language and its share of all languages' corrected counts."""
+        n = len(offsets) - 1
+        if not self.languages:
+            return np.zeros(n, np.int64), np.zeros(n)
         grams, text = _grams(data, offsets)
         first, second = self.places(grams)
         found = self.bits[first] & self.bits[second]
-        n = len(offsets) - 1
         total = np.bincount(text, minlength=n)
         counts = np.stack([
             np.bincount(text[(found[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1) > 0], minlength=n) for i in range(len(self.languages))
