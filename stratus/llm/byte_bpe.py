@@ -239,7 +239,19 @@ def decoded(ids: Column, path: str | None = None) -> Column:
 
 
 def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, ids, decoded`` of every row of ``docs``; its other columns are ignored."""
+    """``doc_id, n_tokens, ids, decoded`` of every row of ``docs``; its other columns are ignored.
+
+    Both steps run in one worker, which then holds the vocabulary once.
+    """
+
+    @F.arrow_udf("ids binary, decoded string")
+    def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, vocabulary = _encoder(vocabulary_path(path)), _vocabulary(vocabulary_path(path))
+        for column in texts:
+            ids = encoder.texts(*utf8(column))
+            back = [vocabulary.decode(own).decode("utf-8", "replace") for own in ids]
+            yield pa.StructArray.from_arrays([pa.array([own.tobytes() for own in ids], pa.binary()), pa.array(back, pa.string())], ["ids", "decoded"])
+
     bound_batches(docs.sparkSession)
-    ids = docs.select(F.col(id_col).alias("doc_id"), encoded(F.col(text_col), path).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", decoded(F.col("ids"), path).alias("decoded"))
+    found = docs.select(F.col(id_col).alias("doc_id"), both_ways(F.col(text_col)).alias("found"))
+    return found.select("doc_id", F.shiftright(F.octet_length("found.ids"), 2).cast("long").alias("n_tokens"), "found.ids", "found.decoded")

@@ -21,7 +21,7 @@ _SIGN, _LETTER, _DIGIT, _SPACE, _UNSET = range(5)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 #: Distinct pieces that a worker remembers; beyond it, it starts afresh.
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 3 << 17
 
 
 @lru_cache(maxsize=1)

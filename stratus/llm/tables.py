@@ -8,7 +8,7 @@ from stratus.session import new_run_dir
 
 #: Bytes in an Arrow batch of texts.  Spark's own limit of rows alone would let
 #: long texts fill a worker's memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
