@@ -71,16 +71,17 @@ def nowcast_features(hourly: DataFrame) -> DataFrame:
         (F.col("press_pa") - F.first("press_pa").over(last3)).alias("press_change_3h"),
         F.coalesce(F.sum(RAIN).over(last24), F.lit(0.0)).alias("rain_24h"),
         F.first(RAIN).over(nxt).alias("rain_next"),
-        F.count(F.lit(1)).over(nxt).alias("_has_next"),
     )
 
 
 def rain_nowcast(hourly: DataFrame, train_fraction: float = 0.8) -> DataFrame:
     """Fit a logistic model of "rain in the next hour" and score every hour.
 
-    Training uses the earliest ``train_fraction`` of the time span; the rest
-    is held out.  Output per hourly row with a known next hour: the predicted
-    probability, the prediction, the outcome and whether the row was held out.
+    Training uses the hours whose next hour's rain is known, of the earliest
+    ``train_fraction`` of all hourly rows; later rows are held out.  Output per
+    hourly row: the predicted probability, the prediction, the outcome (null if
+    it isn't known, as for each station's newest hour) and whether the row was
+    held out.
     """
     from pyspark.ml import Pipeline as MLPipeline
     from pyspark.ml.classification import LogisticRegression
@@ -91,25 +92,24 @@ def rain_nowcast(hourly: DataFrame, train_fraction: float = 0.8) -> DataFrame:
 
     shared_dir(hourly.sparkSession)
     # the optimizer passes over the training rows many times: materialise them once
-    data = nowcast_features(hourly).filter(F.col("_has_next") > 0).withColumn(
-        "label", (F.coalesce(F.col("rain_next"), F.lit(0.0)) > 0).cast("double")
-    ).checkpoint()
-    bounds = data.agg(F.min("datetime").alias("lo"), F.max("datetime").alias("hi")).first()
-    if bounds["lo"] is None:
+    data = nowcast_features(hourly).withColumn("label", (F.col("rain_next") > 0).cast("double")).checkpoint()
+    # a quantile of the rows, so that a few hours with a wrong year don't move it
+    split = data.agg(F.percentile_approx(F.unix_seconds("datetime"), train_fraction)).first()[0]
+    known = data.filter(F.unix_seconds("datetime") <= F.lit(split)).select("label").distinct().dropna().count() if split is not None else 0
+    if known == 0:
         return data.select(
             "station_id", "hour_key_id", F.lit(None).cast("double").alias("rain_prob"),
             F.lit(None).cast("boolean").alias("predicted"), F.lit(None).cast("boolean").alias("actual"),
             F.lit(None).cast("boolean").alias("held_out"),
         )
-    split = bounds["lo"] + (bounds["hi"] - bounds["lo"]) * train_fraction
-    data = data.withColumn("held_out", F.col("datetime") > F.lit(split))
+    data = data.withColumn("held_out", F.unix_seconds("datetime") > F.lit(split))
     imputed = [f"{c}_i" for c in feats]
     model = MLPipeline(stages=[
         Imputer(inputCols=feats, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
-    ]).fit(data.filter(~F.col("held_out")))
+    ]).fit(data.filter(~F.col("held_out") & F.col("label").isNotNull()))
     from pyspark.ml.functions import vector_to_array
 
     scored = model.transform(data)

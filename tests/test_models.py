@@ -46,7 +46,10 @@ def test_planted_faults_are_flagged(spark):
 
 def test_rain_model_beats_base_rate_on_held_out_hours(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
-    scored = jobs.rain_nowcast(spark, base).filter("held_out")
+    everything = jobs.rain_nowcast(spark, base).cache()
+    assert everything.count() == jobs.hourly_facts(spark, base).count()
+    assert everything.filter("rain_prob is null").count() == 0 and everything.filter("actual is null").count() > 0
+    scored = everything.filter("held_out and actual is not null")
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("actual")).cast("double")).alias("acc"),
