@@ -77,8 +77,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["by_pattern"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+
     base = F.filter("found", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [count(kind) for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
