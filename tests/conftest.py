@@ -8,11 +8,11 @@ sys.path.insert(0, ROOT)
 # Python workers import the library too, wherever the tests are started
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-from stratus.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from stratus.session import build_session
+
     session = build_session("local[4]", app="stratus-tests", shuffle_partitions=4)
     yield session
 
