@@ -16,6 +16,8 @@ from stratus.config import DEFAULT
 from stratus.operators import approx, audits, cycle, facts, frames, quality, rain, reports, series
 from stratus.operators import bursts as B
 from stratus.plans.pipeline import Pipeline
+from stratus.session import new_run_dir
+from stratus.sources.partitions import write_table
 
 # default "current day" of a cycle and default cutoff of late landing
 AS_OF = dt.date(2024, 3, 31)
@@ -23,19 +25,25 @@ LATE_CUTOFF = dt.datetime(2024, 3, 1)
 RESUME_CUTOFF = dt.datetime(2024, 2, 15)
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str, *partition_cols: str) -> DataFrame:
+    """``rows`` written as a table of a fresh folder under the shared folder, and read back."""
+    return write_table(rows, f"{new_run_dir(spark, name)}/{name}", *partition_cols)
+
+
 def valid_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed, validated readings of the landed and held lines."""
-    return Pipeline(spark, base).valid
+    """Writes the typed, validated readings of the landed and held lines, by day."""
+    return _written(spark, Pipeline(spark, base).valid, "valid_readings", "day")
 
 
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every line failing validation, as stored, with the first failing reason."""
-    return Pipeline(spark, base).rejects
+    """Writes every line failing validation, as stored, with the first failing reason."""
+    return _written(spark, Pipeline(spark, base).rejects, "quarantine")
 
 
 def burst_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """One row per transmission burst with its edges and glitch flag."""
-    return Pipeline(spark, base, with_state=False).bursts.select(*B.EDGE_COLUMNS)
+    """Writes one row per transmission burst with its edges and glitch flag, by day."""
+    bursts = Pipeline(spark, base, with_state=False).bursts.select(*B.EDGE_COLUMNS)
+    return _written(spark, bursts, "bursts", "day")
 
 
 def burst_summaries(spark: SparkSession, base: str) -> DataFrame:
@@ -71,8 +79,9 @@ def counter_resets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_tick_state(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the counter state that the next load starts from."""
     p = Pipeline(spark, base)
-    return rain.next_tick_state(p.bursts, p.tick_state)
+    return _written(spark, rain.next_tick_state(p.bursts, p.tick_state), "tick_state")
 
 
 def rebuild_live(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +94,6 @@ def rebuild_from_archive(spark: SparkSession, base: str) -> DataFrame:
     the live table by day, the hourly table and the counter state under a fresh
     folder of the shared folder; returns the live table read back."""
     from stratus.plans.rebuild import rebuild
-    from stratus.session import new_run_dir
 
     p = Pipeline(spark, base)
     paths = rebuild(spark, p.lines, p.tick_state, new_run_dir(spark, "rebuild"))
@@ -93,8 +101,8 @@ def rebuild_from_archive(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Each station's hourly means, soil class and rain, from the live rows."""
-    return Pipeline(spark, base).hourly.select(*facts.HOUR_COLUMNS)
+    """Writes each station's hourly means, soil class and rain, from the live rows, by day."""
+    return _written(spark, Pipeline(spark, base).hourly.select(*facts.HOUR_COLUMNS), "hourly", "time_key_id")
 
 
 def hourly_soil_mode(spark: SparkSession, base: str) -> DataFrame:
@@ -282,8 +290,12 @@ def oldest_pending_days(spark: SparkSession, base: str, k: int = 1) -> DataFrame
 
 
 def open_burst_holdback(spark: SparkSession, base: str, as_of=AS_OF) -> DataFrame:
+    """Writes the readings of each station's last burst on day ``as_of``, which may still go on."""
     p = Pipeline(spark, base, with_state=False, keep_line=True)
-    return cycle.held_bursts(p.sessions, as_of).select("seq", "station_id", "file_name", "line")
+    # bursts never span two day files
+    sessions = B.sessions_for(p.readings.filter(F.col("day") == F.lit(as_of)), p.cfg)
+    held = cycle.held_bursts(sessions, as_of).select("seq", "station_id", "file_name", "line")
+    return _written(spark, held, "held_lines")
 
 
 def live_upsert_plan(spark: SparkSession, base: str) -> DataFrame:
@@ -305,7 +317,6 @@ def live_upsert(spark: SparkSession, base: str) -> DataFrame:
     only touched day partitions are rewritten.  Returns the table read back.
     """
     from stratus.plans import upserts
-    from stratus.session import new_run_dir
 
     p = Pipeline(spark, base)
     path = new_run_dir(spark, "live_upsert") + "/live"
@@ -321,7 +332,6 @@ def hourly_refresh(spark: SparkSession, base: str) -> DataFrame:
     dirty flags of the live table.  Returns the hourly table read back.
     """
     from stratus.plans import upserts
-    from stratus.session import new_run_dir
 
     live, hour = _stores(spark, base)
     run = new_run_dir(spark, "hourly_refresh")
@@ -366,10 +376,22 @@ def etl_cycle_hourly_plan(spark: SparkSession, base: str, as_of=AS_OF) -> DataFr
 
 
 def late_data_repair(spark: SparkSession, base: str, cutoff=LATE_CUTOFF) -> DataFrame:
+    """Repairs live and hourly tables, built without the lines landed from ``cutoff`` on, for those lines.
+
+    Returns the live rows of the repaired station-days as the table holds them.
+    """
+    from stratus.plans import repair, upserts
+
     p = Pipeline(spark, base)
+    in_time = p.raw_lines.filter(F.coalesce(F.col("landed_at") < F.lit(cutoff), F.lit(True)))
+    run = new_run_dir(spark, "late_repair")
+    upserts.create_fact_table(Pipeline(spark, base, raw=in_time).live, run + "/live")
+    stored = spark.read.schema(p.live.schema).parquet(run + "/live")
+    upserts.create_fact_table(facts.hourly_rollup(stored), run + "/hourly")
+
     late = p.readings.filter((F.col("src") == "raw") & (F.col("arrived_at") >= F.lit(cutoff)))
     days = cycle.late_touched_days(late, p.bursts)
-    return p.live.join(days, ["station_id", "day"], "left_semi").select(
+    return repair.repair_days(run + "/live", run + "/hourly", p.live, days).select(
         "station_id", "day", "datetime", "hour_key_id", "hour", "time_key_id",
         *facts.MEASURE_COLUMNS, "humidity_soil", facts.RAIN,
     )
@@ -398,7 +420,6 @@ def approx_top_reject_stations(spark: SparkSession, base: str) -> DataFrame:
 
 def _fresh_store(spark: SparkSession, base: str, job: str):
     from stratus.plans.etl import store_from_tables
-    from stratus.session import new_run_dir
 
     p = Pipeline(spark, base)
     return store_from_tables(spark, new_run_dir(spark, job), p.table), p
@@ -445,7 +466,6 @@ def land_radio_frames(spark: SparkSession, base: str) -> DataFrame:
     Writes to a fresh landing folder under the shared folder and returns the
     landed lines read back.
     """
-    from stratus.session import new_run_dir
     from stratus.streaming.jobs import land_frames, read_landed
 
     landing = new_run_dir(spark, "landing") + "/landed"

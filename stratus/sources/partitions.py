@@ -18,6 +18,21 @@ def without_markers(table: DataFrame, partition_cols: list[str]) -> DataFrame:
     return table.where(reduce(or_, (F.col(c).isNotNull() for c in table.columns if c not in partition_cols)))
 
 
+def only_partitions(table: DataFrame, column: str, parts: DataFrame) -> DataFrame:
+    """The rows of the partitions that ``parts`` lists in ``column``, reading no other partition.
+
+    For tables partitioned by day: the list, at most one value a calendar day,
+    becomes part of the filter, so that files of other days are not even opened.
+    """
+    return table.where(F.col(column).isin([row[0] for row in parts.select(column).distinct().collect()]))
+
+
+def write_table(rows: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Writes ``rows`` as a new table and returns it as read back, with the same columns."""
+    rows.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def replace_partitions(content: DataFrame, path: str, column: str, parts: DataFrame) -> None:
     """Makes ``content`` the rows of exactly the partitions that ``parts`` lists in ``column``.
 
