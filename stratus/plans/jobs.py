@@ -1,8 +1,9 @@
 """Batch jobs over a data folder, each returning its result as a DataFrame.
 
 Every job takes ``(spark, base)``, where ``base`` is the folder holding the
-input tables (``raw_lines.parquet``, ``held_lines.parquet``, ...).  The
-results are lazy; the caller decides whether to collect, write or explain.
+input tables (``raw_lines.parquet``, ``held_lines.parquet``, ...).  Jobs
+that own a table write it to a fresh folder and return it as read back; the
+others are lazy.
 """
 
 from __future__ import annotations
