@@ -5,7 +5,9 @@ numbers.  The field labels the words that hold a digit or an ``@``.  Its evidenc
 is the patterns' finds and each word's shape; words that stand side by side and
 words that repeat anywhere in a document share potentials, so that a number found
 in one place is recognised in another where its surroundings don't fit a pattern.
-Beliefs are passed along both kinds of ties until they settle.
+All places of a repeated word are tied to one shared node, so that evidence takes two
+steps whatever the distance.  Beliefs are passed along both kinds of ties until they
+settle.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import bound_batches
-from stratus.llm.text_arrays import slices, utf8, words
+from stratus.llm.text_arrays import mix, slices, utf8, words
 
 KINDS = ("email", "ip", "card", "phone")
 #: About so many texts teach the field its potentials; it knows the most frequent shapes.
@@ -30,7 +32,8 @@ TRAINING_TEXTS = 20_000
 SHAPES = 5_000
 #: A word without a pattern is reported from this belief on.
 SURE = 0.95
-_ROUNDS = 6
+#: Messages have settled when none changes by more than this.
+TOLERANCE = 1e-3
 
 # Each pattern begins only where a leftmost match can, so that long runs are read once.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -94,7 +97,16 @@ class _Nodes:
     shape: list[str]
     label: np.ndarray  # 0: no pattern; else the kind's number and 1
     near: np.ndarray  # nodes followed by the next node as the next word
-    far: tuple[np.ndarray, np.ndarray]  # nodes and the next ones with the same word in the same text
+    far: tuple[np.ndarray, np.ndarray]  # nodes of repeated words, and the number of the word's shared node
+
+    def shared_labels(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each shared node the least and the greatest label among its places."""
+        node, shared = self.far
+        most = np.zeros(shared.max(initial=-1) + 1, np.int64)
+        least = np.full(len(most), len(KINDS))
+        np.maximum.at(most, shared, self.label[node])
+        np.minimum.at(least, shared, self.label[node])
+        return least, most
 
 
 def _shape(word: str) -> str:
@@ -102,6 +114,13 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", re.sub(r"[^\W\d_]+", "a", word))[:40]
 
 
+def _shared(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes whose key others have too, and a number for each such key."""
+    _, group, count = np.unique(key, return_inverse=True, return_counts=True)
+    repeated = count[group] > 1
+    return node[repeated], np.unique(group[repeated], return_inverse=True)[1]
+
+
 def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[_Nodes, list[list[tuple[int, int, int]]]]:
     """The nodes and the patterns' finds of the texts at ``offsets``."""
     found = words(data, offsets)
@@ -124,41 +143,62 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[_Nodes, list[list[tupl
             label[a + i : a + j] = kind + 1
     shape = [_shape(raw[x:y].decode()) for x, y in zip(found.start[at].tolist(), found.end[at].tolist())]
     near = np.flatnonzero((at[1:] == at[:-1] + 1) & (text[1:] == text[:-1]))
-    order = np.lexsort((np.arange(len(at)), found.hash[at], text))
-    same = (found.hash[at][order][1:] == found.hash[at][order][:-1]) & (text[order][1:] == text[order][:-1])
-    return _Nodes(text, at, start, end, shape, label, near, (order[:-1][same], order[1:][same])), spans
+    far = _shared(np.arange(len(at)), mix(found.hash[at] ^ mix(text.astype(np.uint64))))
+    return _Nodes(text, at, start, end, shape, label, near, far), spans
 
 
 @dataclass
 class Field:
-    """Log potentials: of labels by shape (the last row for unknown ones), and of pairs of labels."""
+    """Log potentials: of labels by shape (the last row for unknown ones), of pairs of labels, and of a repeated word's kind."""
 
     shapes: dict[str, int]
     alone: np.ndarray
     near: np.ndarray
     far: np.ndarray
+    repeated: np.ndarray
 
     def beliefs(self, nodes: _Nodes) -> np.ndarray:
         """The probability of each label for each node, by loopy message passing."""
         own = self.alone[[self.shapes.get(s, len(self.shapes)) for s in nodes.shape]].reshape(-1, len(KINDS) + 1)
         sure = nodes.label > 0
         own = np.where(sure[:, None], np.where(np.arange(len(KINDS) + 1) == nodes.label[:, None], 0.0, -30.0), own)
-        a, b = np.concatenate([nodes.near, nodes.far[0]]), np.concatenate([nodes.near + 1, nodes.far[1]])
-        tie = np.concatenate([np.repeat(self.near[None], len(nodes.near), 0), np.repeat(self.far[None], len(nodes.far[0]), 0)])
-        source, target = np.concatenate([a, b]), np.concatenate([b, a])
-        tie = np.concatenate([tie, tie.transpose(0, 2, 1)])
-        back = np.roll(np.arange(len(source)), len(a))  # the message that comes the other way
-        message = np.zeros((len(source), own.shape[1]))
-        total = own.copy()
-        for _ in range(_ROUNDS if len(source) else 0):
-            given = total[source] - message[back]
-            message = np.logaddexp.reduce(given[:, :, None] + tie, axis=1)
-            message -= message.max(axis=1, keepdims=True)
-            total = own.copy()
-            np.add.at(total, target, message)
+        total = self._settled(nodes, own)[: len(own)]
         total = np.exp(total - total.max(axis=1, keepdims=True)) if len(total) else total
         return total / total.sum(axis=1, keepdims=True)
 
+    def _settled(self, nodes: _Nodes, own: np.ndarray) -> np.ndarray:
+        """Log beliefs of the nodes and then of the shared nodes, once no message changes any more."""
+        (node, shared), near = nodes.far, nodes.near
+        total = np.vstack([own, np.tile(self.repeated, (shared.max(initial=-1) + 1, 1))])
+        shared = shared + len(own)
+        source, target = np.concatenate([near, near + 1, node, shared]), np.concatenate([near + 1, near, shared, node])
+        n, m = len(near), len(node)
+        back = np.concatenate([np.arange(n, 2 * n), np.arange(n), 2 * n + np.arange(m, 2 * m), 2 * n + np.arange(m)])
+        # places without a find say the same thing again and again, so together they count as one
+        silent = nodes.label[node] == 0
+        weight = np.ones((len(source), 1))
+        weight[2 * n : 2 * n + m][silent, 0] = 1 / np.bincount(shared[silent], minlength=len(total))[shared[silent]]
+        near_tie, far_tie = np.exp(self.near), np.exp(self.far)
+
+        message = np.zeros((len(source), own.shape[1]))
+        active, step, rounds = np.arange(len(source)), 1.0, 0
+        longest_path = np.bincount(nodes.text).max(initial=0) + 2
+        while len(active):
+            given = total[source[active]] - weight[back[active]] * message[back[active]]
+            given = np.exp(given - given.max(axis=1, keepdims=True))
+            cut = np.searchsorted(active, 2 * n)
+            new = np.log(np.vstack([given[:cut] @ near_tie, given[cut:] @ far_tie]))
+            change = step * (new - new.max(axis=1, keepdims=True) - message[active])
+            message[active] += change
+            np.add.at(total, target[active], weight[active] * change)
+            moved = np.zeros(len(total), bool)
+            moved[target[active[np.abs(change).max(axis=1) > TOLERANCE]]] = True
+            active = np.flatnonzero(moved[source])
+            rounds += 1
+            if rounds > longest_path:  # all evidence has arrived everywhere; smaller steps end a swing in a loop
+                step *= 0.9
+        return total
+
     def spans(self, data: np.ndarray, offsets: np.ndarray) -> list[list[tuple[int, int, int, bool]]]:
         """``(kind, start, end, by a pattern)`` for each text, in the order of the kinds and then of the text."""
         nodes, patterns = _read(data, offsets)
@@ -189,7 +229,8 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             label = nodes.label
             seen.update(("alone", s, k) for s, k in zip(nodes.shape, label.tolist()))
             seen.update(("near", str(x), y) for x, y in zip(label[nodes.near].tolist(), label[nodes.near + 1].tolist()))
-            seen.update(("far", str(x), y) for x, y in zip(label[nodes.far[0]].tolist(), label[nodes.far[1]].tolist()))
+            # each repeated word counts once, however many of its places the patterns miss
+            seen.update(("far", str(x), y) for x, y in zip(*(side.tolist() for side in nodes.shared_labels())))
         rows = [(*key, n) for key, n in seen.items()]
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
@@ -198,14 +239,14 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ties(rows: pd.DataFrame) -> np.ndarray:
-    """How much more often two labels meet than by chance, as a logarithm; symmetric, and even without evidence."""
+def _ties(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of how much more often two labels meet than by chance, symmetric and even without evidence, and of each label's share."""
     size = len(KINDS) + 1
     counts = np.zeros((size, size))
     counts[rows["given"].astype(int), rows["label"]] = rows["n"]
     counts = counts + counts.T + np.eye(size) + 0.1
     alone = counts.sum(axis=1) / counts.sum()
-    return np.log(counts / counts.sum() / np.outer(alone, alone))
+    return np.log(counts / counts.sum() / np.outer(alone, alone)), np.log(alone)
 
 
 def learn_field(docs: DataFrame, text_col: str = "text") -> Field:
@@ -228,7 +269,7 @@ def learn_field(docs: DataFrame, text_col: str = "text") -> Field:
     counts = np.vstack([counts, np.zeros(len(KINDS) + 1)]) + prior
     return Field(
         {s: i for i, s in enumerate(shapes["given"])}, np.log(counts / counts.sum(axis=1, keepdims=True)),
-        _ties(ties[ties.part == "near"]), _ties(ties[ties.part == "far"]),
+        _ties(ties[ties.part == "near"])[0], *_ties(ties[ties.part == "far"]),
     )
 
 
