@@ -6,7 +6,8 @@ is the patterns' finds and each word's shape; words that stand side by side and
 words that repeat anywhere in a document share potentials, so that a number found
 in one place is recognised in another where its surroundings don't fit a pattern.
 All places of a repeated word are tied to one shared node, so that evidence takes two
-steps whatever the distance.  Beliefs are passed along both kinds of ties until they
+steps whatever the distance.  Words count as equal without the punctuation around
+them, and long numbers by their digits alone, also where spaces part them.  Beliefs are passed along both kinds of ties until they
 settle.
 """
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import bound_batches
-from stratus.llm.text_arrays import mix, slices, utf8, words
+from stratus.llm.text_arrays import mix, slices, span_hashes, utf8, words
 
 KINDS = ("email", "ip", "card", "phone")
 #: About so many texts teach the field its potentials; it knows the most frequent shapes.
@@ -34,6 +35,8 @@ SHAPES = 5_000
 SURE = 0.95
 #: Messages have settled when none changes by more than this.
 TOLERANCE = 1e-3
+#: Numbers of so many digits are compared by their digits alone.
+LONG_NUMBER, LONGEST_NUMBER = 7, 19
 
 # Each pattern begins only where a leftmost match can, so that long runs are read once.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -42,6 +45,7 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = str.maketrans("", "", " -().+")
+_AROUND = np.isin(np.arange(256), list(b"()[]{}<>\"'`,;:.!?*_|/\\=-"))
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -114,8 +118,59 @@ def _shape(word: str) -> str:
     return re.sub(r"[0-9]+", lambda m: f"<{min(len(m[0]), 20)}>", re.sub(r"[^\W\d_]+", "a", word))[:40]
 
 
+def _forms(data: np.ndarray, start: np.ndarray, end: np.ndarray, digits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A hash of each word, equal for words that differ in case, in punctuation around them or, for long numbers, in separators.
+
+    The words' digits are those from ``a`` to ``b`` of ``digits``.
+    """
+    place = np.arange(len(data))
+    core = ~_AROUND[data]
+    last = np.maximum.accumulate(np.where(core, place, -1))
+    first = np.minimum.accumulate(np.where(core, place, len(data))[::-1])[::-1]
+    form = span_hashes(data, first[start], last[end - 1] + 1)
+    ats = np.concatenate([[0], np.cumsum(data == 64)])
+    return np.where((b - a >= LONG_NUMBER) & (ats[end] == ats[start]), _number(digits, a, b), form)
+
+
+def _number(digits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(span_hashes(digits, a, b) + np.uint64(1))
+
+
+def _parted_numbers(
+    text: np.ndarray, word: np.ndarray, plain: np.ndarray, label: np.ndarray, digits: np.ndarray, a: np.ndarray, b: np.ndarray,
+    own: np.ndarray, found: list[tuple[int, int, int, int, int]],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and keys of numbers that take several words and have the digits of a find elsewhere in the text.
+
+    ``found`` has the text, the nodes and the digits of each find, ``own`` the nodes' own keys.
+    """
+    t, i, j, x, y = np.array(found, np.int64).reshape(-1, 5).T
+    key = mix(_number(digits, x, y) ^ mix(t.astype(np.uint64)))
+    at = np.flatnonzero(np.isin(text, t) & plain)
+    nodes, keys, k = [], [], 0
+    while len(at := at[at + k + 1 < len(text)]):
+        k += 1
+        at = at[plain[at + k] & (text[at + k] == text[at]) & (word[at + k] == word[at] + k) & (b[at + k] - a[at] <= LONGEST_NUMBER)]
+        number = mix(_number(digits, a[at], b[at + k]) ^ mix(text[at].astype(np.uint64)))
+        silent = np.array([(label[at + m] == 0) for m in range(k + 1)]).any(axis=0)
+        same = silent & np.isin(number, key)
+        for m in range(k + 1):
+            nodes.append(at[same] + m)
+            keys.append(number[same])
+    # the finds themselves join in where another place has their digits
+    met = np.flatnonzero(np.isin(key, np.concatenate([own[label == 0], *keys])))
+    size = (j - i)[met]
+    nodes.append(np.repeat(i[met] - np.cumsum(size) + size, size) + np.arange(size.sum()))
+    keys.append(np.repeat(key[met], size))
+    return np.concatenate(nodes), np.concatenate(keys)
+
+
 def _shared(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes whose key others have too, and a number for each such key."""
+    order = np.lexsort((node, key))
+    node, key = node[order], key[order]
+    new = np.append(True, (node[1:] != node[:-1]) | (key[1:] != key[:-1]))[: len(node)]
+    node, key = node[new], key[new]
     _, group, count = np.unique(key, return_inverse=True, return_counts=True)
     repeated = count[group] > 1
     return node[repeated], np.unique(group[repeated], return_inverse=True)[1]
@@ -124,13 +179,18 @@ def _shared(node: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[_Nodes, list[list[tuple[int, int, int]]]]:
     """The nodes and the patterns' finds of the texts at ``offsets``."""
     found = words(data, offsets)
-    marked = np.concatenate([[0], np.cumsum(((data >= 48) & (data <= 57)) | (data == 64))])
+    is_digit = (data >= 48) & (data <= 57)
+    marked = np.concatenate([[0], np.cumsum(is_digit | (data == 64))])
     at = np.flatnonzero(marked[found.end] > marked[found.start])
     text = found.text[at]
     chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     base = chars[offsets]
     start, end = chars[found.start[at]] - base[text], chars[found.end[at]] - base[text]
 
+    digits, before = data[is_digit], np.concatenate([[0], np.cumsum(is_digit)])
+    digit_chars = chars[np.flatnonzero(is_digit)]
+    numbers: list[tuple[int, int, int, int, int]] = []
+
     spans: list[list[tuple[int, int, int]]] = [[] for _ in range(len(offsets) - 1)]
     label = np.zeros(len(at), np.int64)
     raw = data.tobytes()
@@ -141,9 +201,17 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[_Nodes, list[list[tupl
         for kind, x, y in spans[t]:
             i, j = np.searchsorted(end[a:b], x, "right"), np.searchsorted(start[a:b], y)
             label[a + i : a + j] = kind + 1
+            if KINDS[kind] in ("card", "phone"):
+                numbers.append((t, a + i, a + j, *np.searchsorted(digit_chars, (base[t] + x, base[t] + y))))
     shape = [_shape(raw[x:y].decode()) for x, y in zip(found.start[at].tolist(), found.end[at].tolist())]
     near = np.flatnonzero((at[1:] == at[:-1] + 1) & (text[1:] == text[:-1]))
-    far = _shared(np.arange(len(at)), mix(found.hash[at] ^ mix(text.astype(np.uint64))))
+    a, b = before[found.start[at]], before[found.end[at]]
+    node, key = np.arange(len(at)), mix(_forms(data, found.start[at], found.end[at], digits, a, b) ^ mix(text.astype(np.uint64)))
+    if numbers:
+        plain = marked[found.end[at]] - marked[found.start[at]] == b - a  # without an @
+        more = _parted_numbers(text, at, plain, label, digits, a, b, key, numbers)
+        node, key = np.concatenate([node, more[0]]), np.concatenate([key, more[1]])
+    far = _shared(node, key)
     return _Nodes(text, at, start, end, shape, label, near, far), spans
 
 
