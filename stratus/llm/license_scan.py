@@ -1,17 +1,20 @@
-"""Licence texts in documents by matching statistics over a generalised suffix automaton.
-
-The automaton holds every run of words of all licence templates.  Fed with a
-document's words, it knows at each word the longest run ending there that some
-template has too.  Long runs that follow each other in the same template, in its
-order, are chained, and a template whose chain covers enough of it is found.
-Words that no template has can only reset the automaton, so it is fed with the
-stretches of template words between them.
+"""Licence texts in documents by matching statistics over generalised suffix automata.
+
+The templates are short notices and the paragraphs of whole licence texts.  Each
+licence text has an automaton of all its runs of words.  Fed with a document's
+words, it knows at each word the longest run ending there that the text has too.
+Long runs that follow each other in the same template, in its order, are chained,
+and a template whose chain covers enough of it is found.  A run that counts has
+only three-word sequences of the text, so an automaton is fed with the stretches
+of a document that are made of these.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import bound_batches
-from stratus.llm.text_arrays import ALPHANUMERIC, slices, utf8, words
+from stratus.llm.text_arrays import ALPHANUMERIC, mix, slices, utf8, words
 
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: The notices by which works commonly refer to a licence, and openings of licence texts.
+#: The notices by which works commonly refer to a licence; whole texts are in the folder ``licenses``.
 TEMPLATES = {
     "apache": (
         "licensed under the apache license version 2.0",
@@ -52,34 +55,50 @@ TEMPLATES = {
     ),
 }
 
-#: A run counts from so many words on, and a template is found from this covered share on.
+#: A shorter paragraph, such as a heading, is joined to the next one.
+SHORTEST_PARAGRAPH = 12
+#: A run counts from so many words on, and a template is found from this covered share or number of words on.
 SHORTEST_RUN = 3
 COVERED = 0.8
+QUOTED = 30
 #: Words between two runs of a chain, in the document and in the template.
 WIDEST_GAP = 10
 
 
 class Automaton:
-    """Suffix automaton of several word sequences; remembers where in them each state last ends."""
+    """Suffix automaton of several word sequences; knows where in them each state's runs end."""
 
     def __init__(self, sequences: list[list[int]]):
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[set[tuple[int, int]]] = [set()]
+        self.own: list[list[tuple[int, int]]] = [[]]
         for number, sequence in enumerate(sequences):
             last = 0
             for at, word in enumerate(sequence):
                 last = self._extend(last, word)
-                self.ends[last].add((number, at + 1))
-        # a state's runs also end wherever those of longer ones do
-        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__, reverse=True):
-            self.ends[self.link[state]] |= self.ends[state]
+                self.own[last].append((number, at + 1))
+        # A state's runs also end wherever those of longer ones do.  With the states in the
+        # order of the tree of links, these places are side by side.
+        longer: list[list[int]] = [[] for _ in self.link]
+        for state in range(1, len(self.link)):
+            longer[self.link[state]].append(state)
+        self.places: list[tuple[int, int]] = []
+        self.begin, self.stop = [0] * len(self.link), [0] * len(self.link)
+        todo = [0]
+        while todo:
+            state = todo.pop()
+            if state < 0:
+                self.stop[~state] = len(self.places)
+            else:
+                self.begin[state] = len(self.places)
+                self.places += self.own[state]
+                todo += [~state, *longer[state]]
 
     def _state(self, length: int, link: int, follow: dict[int, int]) -> int:
         self.next.append(follow)
         self.link.append(link)
         self.length.append(length)
-        self.ends.append(set())
+        self.own.append([])
         return len(self.link) - 1
 
     def _split(self, source: int, word: int) -> int:
@@ -105,33 +124,74 @@ class Automaton:
             self.link[new] = self._split(at, word)
         return new
 
-    def runs(self, sequence: list[int]) -> Iterator[tuple[int, int, set[tuple[int, int]]]]:
-        """Longest runs shared with a template: their end, their length, and where templates have them."""
+    def runs(self, sequence: list[int]) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+        """Longest runs shared with a template that count: their end, their length, and where templates have them."""
         state = length = 0
-        for at, word in enumerate(sequence):
+        for at, word in enumerate([*sequence, -1]):
             was = state, length
             while state and word not in self.next[state]:
                 state = self.link[state]
                 length = self.length[state]
-            if length < was[1]:
-                yield at, was[1], self.ends[was[0]]
+            if length < was[1] >= SHORTEST_RUN:
+                yield at, was[1], self.places[self.begin[was[0]] : self.stop[was[0]]]
             state = self.next[state].get(word, 0)
             length = length + 1 if state else 0
-        if length:
-            yield len(sequence), length, self.ends[state]
+
+
+def _paragraphs(text: str) -> list[str]:
+    """The paragraphs and list items of a licence text."""
+    out, short = [], ""
+    for paragraph in re.split(r"\n\s*\n|\n(?=\s*(?:[0-9]+\.|\(?[a-z]\)|[*-])\s)", text):
+        short = f"{short} {paragraph}"
+        if len(re.findall(r"\w+", short)) >= SHORTEST_PARAGRAPH:
+            out.append(short)
+            short = ""
+    return [*out[:-1], f"{out[-1]} {short}"] if out else [short]
 
 
 class _Scanner:
     def __init__(self) -> None:
-        self.labels, texts = [], []
-        for label, notices in TEMPLATES.items():
-            for notice in notices:
-                self.labels.append(label)
-                texts.append(notice)
-        self.known, sequences = self._words([*texts, *PHRASES])
-        self.sizes = list(map(len, sequences))[: len(texts)]
-        self.automaton = Automaton(sequences[: len(texts)])
-        self.phrases = list(zip(PHRASES.values(), sequences[len(texts) :]))
+        sources = [(label, list(notices)) for label, notices in TEMPLATES.items()]
+        for file in sorted(files("stratus.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+            sources.append((file.name.removesuffix(".txt").split("_")[0], _paragraphs(file.read_text("utf-8"))))
+        self.labels = [label for label, _ in sources]
+        self.known, sequences = self._words([text for _, own in sources for text in own] + list(PHRASES))
+        self.phrases = list(zip(PHRASES.values(), sequences[-len(PHRASES) :]))
+        self.automata, self.sizes, triples, at = [], [], {}, 0
+        for k, (_, own) in enumerate(sources):
+            mine = sequences[at : at + len(own)]
+            at += len(own)
+            self.automata.append(Automaton(mine))
+            self.sizes.append(list(map(len, mine)))
+            for sequence in mine:
+                for x, y, z in zip(sequence, sequence[1:], sequence[2:]):
+                    key = (x * len(self.known) + y) * len(self.known) + z
+                    triples[key] = triples.get(key, 0) | 1 << k
+        self.triples = np.array(sorted(triples))
+        self.sources = np.array([triples[key] for key in self.triples.tolist()])
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self._slot(self.triples)] = True
+
+    def _slot(self, triples: np.ndarray) -> np.ndarray:
+        return mix(triples.astype(np.uint64)) % np.uint64(1 << 22)
+
+    def stretches(self, number: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``source, first, end`` of words made of three-word sequences that the source has."""
+        if len(number) < 3:
+            return
+        at = np.flatnonzero((number[:-2] >= 0) & (number[1:-1] >= 0) & (number[2:] >= 0) & (text[:-2] == text[2:]))
+        key = (number[at] * len(self.known) + number[at + 1]) * len(self.known) + number[at + 2]
+        maybe = self.maybe[self._slot(key)]
+        at, key = at[maybe], key[maybe]
+        place = np.minimum(np.searchsorted(self.triples, key), len(self.triples) - 1)
+        same = self.triples[place] == key
+        at, sources = at[same], self.sources[place[same]]
+        for k in range(len(self.labels)):
+            own = at[sources >> k & 1 > 0]
+            if len(own):
+                cut = np.flatnonzero(np.diff(own) > 1)
+                for a, b in zip(own[np.append(0, cut + 1)].tolist(), own[np.append(cut, len(own) - 1)].tolist()):
+                    yield k, a, b + 3
 
     @staticmethod
     def _words(texts: list[str]) -> tuple[np.ndarray, list[list[int]]]:
@@ -144,21 +204,26 @@ class _Scanner:
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[place] == hashes, place, -1)
 
-    def covered(self, stretches: list[tuple[int, list[int]]]) -> dict[int, float]:
-        """The best covered share of each template with a chain in a document's stretches of template words."""
-        chains: dict[int, tuple[int, int, int]] = {}  # ends in the document and the template, words covered
-        best: dict[int, float] = {}
+    def chains(self, source: int, stretches: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, float]]:
+        """First word, end, words covered and covered share of each chain in a document's stretches, and of its beginnings."""
+        chains: dict[int, list[tuple[int, int, int, int]]] = {}  # by template: ends in document and template, words covered, first word
         for start, sequence in stretches:
-            for end, length, places in self.automaton.runs(sequence):
-                if length < SHORTEST_RUN:
-                    continue
+            for end, length, places in self.automata[source].runs(sequence):
+                end += start
+                begin = end - length
+                fresh: dict[int, list[tuple[int, int, int, int]]] = {}
                 for template, at in places:
-                    doc_end, end_there, words_so_far = chains.get(template, (-WIDEST_GAP, 0, 0))
-                    follows = 0 <= start + end - length - doc_end <= WIDEST_GAP and 0 <= at - length - end_there <= WIDEST_GAP
-                    total = length + (words_so_far if follows else 0)
-                    chains[template] = start + end, at, total
-                    best[template] = max(best.get(template, 0.0), total / self.sizes[template])
-        return best
+                    best = end, at, length, begin
+                    for doc_end, end_there, total, first in chains.get(template, ()):
+                        # two runs may share words where the document leaves the template
+                        shared = max(0, doc_end - begin, end_there - (at - length))
+                        follows = begin + shared - doc_end <= WIDEST_GAP and at - length + shared - end_there <= WIDEST_GAP
+                        if shared < length and follows and total + length - shared > best[2]:
+                            best = end, at, total + length - shared, first
+                    fresh.setdefault(template, []).append(best)
+                    yield best[3], end, best[2], best[2] / self.sizes[source][template]
+                for template, new in fresh.items():
+                    chains[template] = [c for c in chains.get(template, ()) if c[0] >= end - length - WIDEST_GAP] + new
 
 
 @lru_cache(maxsize=1)
@@ -186,24 +251,23 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, at, label in places:
                 by_text.setdefault(text, []).append((at - int(found.first[text]), label))
 
-            known = number >= 0
-            edge = np.concatenate(([True], found.text[1:] != found.text[:-1])) if len(number) else known
-            begin = np.flatnonzero(known & (edge | ~np.concatenate(([False], known[:-1]))))
-            stop = np.flatnonzero(known & (np.append(edge[1:], True) | ~np.append(known[1:], False))) + 1
-            long = stop - begin >= SHORTEST_RUN
-            stretches: dict[int, list[tuple[int, list[int]]]] = {}
-            for x, y in zip(begin[long].tolist(), stop[long].tolist()):
+            stretches: dict[int, dict[int, list[tuple[int, list[int]]]]] = {}
+            for source, x, y in scanner.stretches(number, found.text):
                 text = int(found.text[x])
-                stretches.setdefault(text, []).append((x - int(found.first[text]), number[x:y].tolist()))
+                stretches.setdefault(text, {}).setdefault(source, []).append((x - int(found.first[text]), number[x:y].tolist()))
 
             for text, n_words in enumerate(np.diff(found.first).tolist()):
-                own, shares = by_text.get(text, []), scanner.covered(stretches.get(text, []))
+                own, share, more = by_text.get(text, []), 0.0, set()
+                for source, parts in stretches.get(text, {}).items():
+                    for _, _, covered, part in scanner.chains(source, parts):
+                        share = max(share, part)
+                        if part >= COVERED or covered >= QUOTED:
+                            more.add(scanner.labels[source])
                 base = {label for _, label in own}
-                more = {scanner.labels[t] for t, share in shares.items() if share >= COVERED}
                 rows.append((
                     n_words, len(own), min((at for at, _ in own), default=None), max((at for at, _ in own), default=None),
                     ",".join(sorted(base)), ",".join(sorted(base | more)),
-                    1.0 if own else min(1.0, max(shares.values(), default=0.0)),
+                    1.0 if own else min(1.0, share),
                 ))
         columns = list(zip(*rows)) or [()] * len(_KINDS)
         yield pa.RecordBatch.from_arrays(
@@ -224,7 +288,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     phrases in :data:`PHRASES`, ``first_word`` and ``last_word`` are where the
     first and the last of them begin (null without one), ``base_labels`` their
     labels.  ``labels`` adds those of templates of which a chain of common runs
-    covers at least 80%.  ``score`` is the best covered share, and 1 with a phrase.
+    covers at least 80% or 30 words.  ``score`` is the best covered share, and 1 with a phrase.
     A null text counts as empty; other columns of ``docs`` are ignored.
     """
     bound_batches(docs.sparkSession)
