@@ -204,8 +204,9 @@ class _Scanner:
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return np.where(self.known[place] == hashes, place, -1)
 
-    def chains(self, source: int, stretches: list[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int, float]]:
-        """First word, end, words covered and covered share of each chain in a document's stretches, and of its beginnings."""
+    def chains(self, source: int, stretches: list[tuple[int, list[int]]]) -> list[tuple[int, int, int, float]]:
+        """First word, end, words covered and covered share of each chain in a document's stretches."""
+        found: dict[tuple[int, int], tuple[int, int, int, float]] = {}  # by template and first word
         chains: dict[int, list[tuple[int, int, int, int]]] = {}  # by template: ends in document and template, words covered, first word
         for start, sequence in stretches:
             for end, length, places in self.automata[source].runs(sequence):
@@ -221,9 +222,28 @@ class _Scanner:
                         if shared < length and follows and total + length - shared > best[2]:
                             best = end, at, total + length - shared, first
                     fresh.setdefault(template, []).append(best)
-                    yield best[3], end, best[2], best[2] / self.sizes[source][template]
+                    if best[2] > found.get((template, best[3]), (0, 0, 0))[2]:
+                        found[template, best[3]] = best[3], end, best[2], best[2] / self.sizes[source][template]
                 for template, new in fresh.items():
                     chains[template] = [c for c in chains.get(template, ()) if c[0] >= end - length - WIDEST_GAP] + new
+        return list(found.values())
+
+
+def _quotes(chains: list[tuple[str, int, int, int, float]], n_words: int) -> list[tuple[str, int, int, float]]:
+    """Label, first word, end and covered share of the chains that cover enough, in reading order.
+
+    Licences borrow from each other, so a chain gives way where one that covers
+    more words takes up most of its place; equal ones both stay.
+    """
+    enough = sorted((c for c in chains if c[4] >= COVERED or c[3] >= QUOTED), key=lambda c: -c[3])
+    taken = np.zeros(n_words if enough else 0, np.int64)
+    out: dict[tuple[int, int, str], float] = {}
+    for label, first, end, covered, share in enough:
+        place = taken[first:end]
+        if 2 * np.count_nonzero(place > covered) <= end - first:
+            out[first, end, label] = max(share, out.get((first, end, label), 0.0))
+            np.maximum(place, covered, out=place)
+    return [(label, first, end, min(1.0, share)) for (first, end, label), share in sorted(out.items())]
 
 
 @lru_cache(maxsize=1)
@@ -257,17 +277,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stretches.setdefault(text, {}).setdefault(source, []).append((x - int(found.first[text]), number[x:y].tolist()))
 
             for text, n_words in enumerate(np.diff(found.first).tolist()):
-                own, share, more = by_text.get(text, []), 0.0, set()
-                for source, parts in stretches.get(text, {}).items():
-                    for _, _, covered, part in scanner.chains(source, parts):
-                        share = max(share, part)
-                        if part >= COVERED or covered >= QUOTED:
-                            more.add(scanner.labels[source])
+                own = by_text.get(text, [])
+                chains = [(scanner.labels[k], *chain) for k, parts in stretches.get(text, {}).items() for chain in scanner.chains(k, parts)]
+                quotes = _quotes(chains, n_words)
                 base = {label for _, label in own}
                 rows.append((
                     n_words, len(own), min((at for at, _ in own), default=None), max((at for at, _ in own), default=None),
-                    ",".join(sorted(base)), ",".join(sorted(base | more)),
-                    1.0 if own else min(1.0, share),
+                    ",".join(sorted(base)), ",".join(sorted(base | {quote[0] for quote in quotes})),
+                    1.0 if own else min(1.0, max((chain[4] for chain in chains), default=0.0)), quotes,
                 ))
         columns = list(zip(*rows)) or [()] * len(_KINDS)
         yield pa.RecordBatch.from_arrays(
@@ -278,6 +295,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _KINDS = {
     "n_words": pa.int64(), "n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(),
     "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64(),
+    "quotes": pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("covered", pa.float64())])),
 }
 
 
@@ -289,11 +307,14 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first and the last of them begin (null without one), ``base_labels`` their
     labels.  ``labels`` adds those of templates of which a chain of common runs
     covers at least 80% or 30 words.  ``score`` is the best covered share, and 1 with a phrase.
+    ``quotes`` has the place of each such chain, from its first word to the one after
+    its last, and the covered share of its template.
     A null text counts as empty; other columns of ``docs`` are ignored.
     """
     bound_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return source.mapInArrow(
         _scan,
-        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "
+        "quotes array<struct<label:string,first_word:long,end_word:long,covered:double>>",
     )

@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents name or quote."""
-    return scan_licenses(_table(spark, folder, "documents"))
+    return scan_licenses(_table(spark, folder, "documents")).drop("quotes")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
