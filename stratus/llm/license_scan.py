@@ -233,16 +233,17 @@ def _quotes(chains: list[tuple[str, int, int, int, float]], n_words: int) -> lis
     """Label, first word, end and covered share of the chains that cover enough, in reading order.
 
     Licences borrow from each other, so a chain gives way where one that covers
-    more words takes up most of its place; equal ones both stay.
+    more words, or as many and more of its template, takes up most of its place; equal
+    ones both stay.
     """
-    enough = sorted((c for c in chains if c[4] >= COVERED or c[3] >= QUOTED), key=lambda c: -c[3])
-    taken = np.zeros(n_words if enough else 0, np.int64)
+    enough = sorted((c for c in chains if c[4] >= COVERED or c[3] >= QUOTED), key=lambda c: -c[3] - c[4])
+    taken = np.zeros(n_words if enough else 0)
     out: dict[tuple[int, int, str], float] = {}
     for label, first, end, covered, share in enough:
         place = taken[first:end]
-        if 2 * np.count_nonzero(place > covered) <= end - first:
+        if 2 * np.count_nonzero(place > covered + share) <= end - first:
             out[first, end, label] = max(share, out.get((first, end, label), 0.0))
-            np.maximum(place, covered, out=place)
+            np.maximum(place, covered + share, out=place)
     return [(label, first, end, min(1.0, share)) for (first, end, label), share in sorted(out.items())]
 
 
