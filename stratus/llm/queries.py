@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stratus.llm.byte_bpe import encode_and_decode
 from stratus.llm.cap_join import similar_vectors
+from stratus.llm.hard_negatives import hard_negatives
 from stratus.llm.language_filters import identify_languages, learn_languages
 from stratus.llm.license_scan import scan_licenses
 from stratus.llm.maxent_lm import score, train
 from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.personal_data import KINDS, find_personal_data, learn_field
+from stratus.llm.quality_rules import apply_quality_rules
 from stratus.llm.source_mix import document_sizes, mix_sources
+from stratus.llm.token_alignment import align_tokenizers
 from stratus.llm.token_store import read_documents, write_token_store
 from stratus.llm.vector_search import nearest
 from stratus.session import new_run_dir, table_path
@@ -104,3 +107,21 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours, in the whole table, of every fiftieth embedding."""
     table = _table(spark, folder, "embeddings")
     return nearest(table, table.where("vec_id % 50 = 0"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; a seventh of the labels are moved on by one, as a test of mislabelled rows."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = _table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives(table, table.where("vec_id % 100 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer's tokens of each document fit together."""
+    found = align_tokenizers(_table(spark, folder, "documents"))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the fixed quality rules and those of their language and source."""
+    return apply_quality_rules(_table(spark, folder, "documents"))

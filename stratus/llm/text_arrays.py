@@ -1,8 +1,8 @@
 """Words of Arrow text columns as numpy arrays, hashed without Python strings.
 
 A text column's UTF-8 bytes are read in place.  A word is a maximal run of
-bytes of a word class; its hash is a polynomial over its bytes modulo 2**64,
-taken from one running sum over the slice, so the cost is a few array passes
+bytes of a word class; its hash is made of two polynomials over its bytes modulo
+a prime, taken from running sums over the slice, so the cost is a few array passes
 whatever the number of words.  Null texts count as empty.
 """
 
@@ -18,7 +18,10 @@ import pyarrow as pa
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 18
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+#: The prime 2**31 - 1, and two random bases.  Modulo a power of two some strings would have equal
+#: hashes whatever the base; modulo a prime two given words of n bytes do for at most n bases each.
+_PRIME = np.uint64((1 << 31) - 1)
+_BASES = (1_318_507_877, 1_745_236_913)
 
 
 class Words(NamedTuple):
@@ -27,7 +30,7 @@ class Words(NamedTuple):
     text: np.ndarray  # index of the text that holds the word
     start: np.ndarray  # first byte
     end: np.ndarray  # byte after the last
-    hash: np.ndarray  # uint64, equal for equal lower-cased words
+    hash: np.ndarray  # uint64, equal for equal words, by default whatever the case of ASCII letters
     first: np.ndarray  # for each text and one past the last: index of its first word
 
 
@@ -46,22 +49,19 @@ ALPHANUMERIC = _ascii_class(bytes(c for c in range(128) if not chr(c).isalnum())
 @lru_cache(maxsize=2)
 def _byte_values(fold_case: bool) -> np.ndarray:
     """A random number for each byte; with ``fold_case``, ASCII capitals have that of their small letter."""
-    values = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+    values = np.random.default_rng(20240101).integers(1, int(_PRIME), 256, dtype=np.uint64)
     if fold_case:
         values[65:91] = values[97:123]
     return values
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, 2**bits of each."""
-    def series(base: int) -> np.ndarray:
-        out = np.ones(1 << bits, np.uint64)
-        for k in range(bits):
-            out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, 1 << 64))
-        return out
-
-    return series(_BASE), series(pow(_BASE, -1, 1 << 64))
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2**bits powers of a number, modulo the prime."""
+    out = np.ones(1 << bits, np.uint64)
+    for k in range(bits):
+        out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, int(_PRIME))) % _PRIME
+    return out
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,10 +73,22 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = True) -> np.ndarray:
     """A 64-bit hash of each span of ``data``, equal for equal bytes wherever they stand."""
-    power, inverse = _powers(max(SLICE_BYTES.bit_length(), int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(fold_case)[data] * power[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * inverse[start])
+    bits = max(SLICE_BYTES.bit_length(), int(len(data)).bit_length())
+    values, out = _byte_values(fold_case)[data], np.zeros(len(start), np.uint64)
+    total, terms, high = np.zeros(len(data) + 1, np.uint64), np.empty_like(values), np.empty_like(values)
+    for base in _BASES:
+        np.multiply(values, _powers(base, bits)[: len(data)], out=terms)
+        np.right_shift(terms, np.uint64(31), out=high)
+        terms &= _PRIME
+        terms += high
+        np.cumsum(terms, out=total[1:])
+        own = total[end] - total[start]
+        own %= _PRIME
+        own *= _powers(pow(base, -1, int(_PRIME)), bits)[start]
+        own %= _PRIME
+        out <<= np.uint64(31)
+        out |= own
+    return mix(out)
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +115,11 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         at = to
 
 
-def words(data: np.ndarray, offsets: np.ndarray, word_class: np.ndarray = SPACED) -> Words:
-    """All words of the texts at ``offsets`` of ``data``; no word spans two texts."""
+def words(data: np.ndarray, offsets: np.ndarray, word_class: np.ndarray = SPACED, fold_case: bool = True) -> Words:
+    """All words of the texts at ``offsets`` of ``data``; no word spans two texts.
+
+    Without ``fold_case``, words that differ in case have different hashes.
+    """
     data = data[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
@@ -115,4 +130,4 @@ def words(data: np.ndarray, offsets: np.ndarray, word_class: np.ndarray = SPACED
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
     first = np.searchsorted(start, offsets)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return Words(text, start, end, span_hashes(data, start, end), first)
+    return Words(text, start, end, span_hashes(data, start, end, fold_case), first)

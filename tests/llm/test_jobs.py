@@ -13,7 +13,7 @@ CARD = "4929348385146306"  # made up; passes the checksum
 TEXTS = [f"a@b.example 10.0.0.1 or {CARD} +49 30 1234567", None, "", "same words over and over again", "same words over and over again", "x@y.z, 300.1.1.1"]
 TEXT_JOBS = [
     queries.near_duplicate_documents, queries.personal_data, queries.stored_token_ids, queries.document_languages, queries.bpe_round_trip,
-    queries.document_scores, queries.mixed_sources, queries.license_mentions,
+    queries.document_scores, queries.mixed_sources, queries.license_mentions, queries.aligned_tokens, queries.document_quality,
 ]
 
 
