@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.pieces import PieceIds
-from stratus.llm.tables import bound_batches
+from stratus.llm.tables import bound_batches, return_memory
 from stratus.llm.text_arrays import utf8
 
 _NEVER = np.iinfo(np.int64).max
@@ -238,6 +238,22 @@ def decoded(ids: Column, path: str | None = None) -> Column:
     return decode_ids(ids)
 
 
+def encoded_exactly(text: Column, path: str | None = None) -> Column:
+    """``ids`` as in :func:`encoded`, and ``exact``: whether they decode to the very text."""
+
+    @F.arrow_udf("ids binary, exact boolean")
+    def encode_texts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, vocabulary = _encoder(vocabulary_path(path)), _vocabulary(vocabulary_path(path))
+        for column in texts:
+            data, offsets = utf8(column)
+            ids = encoder.texts(data, offsets)
+            exact = [vocabulary.decode(own) == data[a:b].tobytes() for own, a, b in zip(ids, offsets[:-1].tolist(), offsets[1:].tolist())]
+            yield pa.StructArray.from_arrays([pa.array([own.tobytes() for own in ids], pa.binary()), pa.array(exact, pa.bool_())], ["ids", "exact"])
+        return_memory()
+
+    return encode_texts(text)
+
+
 def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` of every row of ``docs``; its other columns are ignored.
 
@@ -251,6 +267,7 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             ids = encoder.texts(*utf8(column))
             back = [vocabulary.decode(own).decode("utf-8", "replace") for own in ids]
             yield pa.StructArray.from_arrays([pa.array([own.tobytes() for own in ids], pa.binary()), pa.array(back, pa.string())], ["ids", "decoded"])
+        return_memory()
 
     bound_batches(docs.sparkSession)
     found = docs.select(F.col(id_col).alias("doc_id"), both_ways(F.col(text_col)).alias("found"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import bound_batches
+from stratus.llm.tables import bound_batches, return_memory
 from stratus.llm.text_arrays import mix, slices, utf8
 
 #: What a text without letters is in.
@@ -169,6 +169,7 @@ def language(text: Column, filters: LanguageFilters) -> Column:
                         langs.append(UNDETERMINED)
                         scores.append(0.0)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        return_memory()
 
     return identify(text)
 

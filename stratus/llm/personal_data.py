@@ -14,6 +14,7 @@ settle.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import bound_batches
+from stratus.llm.tables import bound_batches, return_memory
 from stratus.llm.text_arrays import mix, slices, span_hashes, utf8, words
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,7 +41,7 @@ LONG_NUMBER, LONGEST_NUMBER = 7, 19
 
 # Each pattern begins only where a leftmost match can, so that long runs are read once.
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-_LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
+_LOCAL = string.ascii_letters + string.digits + "._%+-"
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -58,9 +59,9 @@ def _local_begin(text: str, at: int, floor: int) -> int:
     step = 64
     while True:
         low = max(floor, at - step)
-        found = _LOCAL_END.search(text, low, at) if low < at else None
-        if not found or found.start() > low or low == floor:
-            return found.start() if found else at
+        begin = low + len(text[low:at].rstrip(_LOCAL))
+        if begin > low or low == floor:
+            return begin
         step *= 4
 
 
@@ -359,6 +360,7 @@ def personal_spans(text: Column, field: Field) -> Column:
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
         for column in columns:
             yield pa.array([[(KINDS[k], a, b, p) for k, a, b, p in own] for own in _spans_of(column, field)], pa.list_(span))
+        return_memory()
 
     return find(text)
 
@@ -381,6 +383,7 @@ def masked(text: Column, field: Field) -> Column:
                 else:
                     out.append(value.as_py())
             yield pa.array(out, pa.string())
+        return_memory()
 
     return mask(text)
 

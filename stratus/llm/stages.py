@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.byte_bpe import encode_and_decode
+from stratus.llm.byte_bpe import encoded_exactly
 from stratus.llm.language_filters import UNDETERMINED, language, learn_languages
 from stratus.llm.near_duplicates import near_duplicates
 from stratus.llm.personal_data import learn_field, masked
@@ -70,6 +70,6 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, n_tokens, ids, exact`` of each document; ``exact`` says that the ids decode to its very text."""
-    found = encode_and_decode(docs.withColumn("doc_id", F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text"))))
-    exact = F.sha2(F.col("decoded").cast("binary"), 256) == F.col("doc_id.text")
-    return found.select("doc_id.doc_id", "n_tokens", "ids", exact.alias("exact"))
+    bound_batches(spark)
+    found = docs.select("doc_id", encoded_exactly(F.col("text")).alias("found"))
+    return found.select("doc_id", F.shiftright(F.octet_length("found.ids"), 2).cast("long").alias("n_tokens"), "found.ids", "found.exact")

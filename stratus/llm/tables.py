@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.session import new_run_dir
@@ -26,3 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Limits the bytes of the Arrow batches that Python workers get."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+def return_memory() -> None:
+    """Gives freed memory back to the system, to be called at the end of a task.
+
+    Python workers live on between tasks, more of them than there are cores, and
+    would keep what they once needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)

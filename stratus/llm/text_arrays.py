@@ -61,7 +61,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
     out = np.ones(1 << bits, np.uint64)
     for k in range(bits):
         out[1 << k : 2 << k] = out[: 1 << k] * np.uint64(pow(base, 1 << k, int(_PRIME))) % _PRIME
-    return out
+    return out.astype(np.uint32)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

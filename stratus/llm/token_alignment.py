@@ -29,11 +29,14 @@ from tokenizers import Tokenizer
 
 from stratus.llm.byte_bpe import Vocabulary
 from stratus.llm.pieces import PieceIds
-from stratus.llm.tables import bound_batches, stored
+from stratus.llm.tables import bound_batches, return_memory, stored
 from stratus.llm.text_arrays import slices, span_hashes, utf8
 
 _BLANK = "▁"  # how the piece vocabulary writes a space
 
+#: Bytes of text in a block at most; a longer text is a block of its own.
+BLOCK_BYTES = 3 << 19
+
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Which of the ascending token ends ``a`` are also among ``b``.
@@ -281,15 +284,17 @@ def align_tokenizers(docs: DataFrame, byte_path: str | None = None, piece_path:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            if len(batch):
-                found = _block(batch.column("text"), _pair(*paths))
+            for a, b in slices(utf8(batch.column("text"))[1], BLOCK_BYTES):
+                part = batch.slice(a, b - a)
+                found = _block(part.column("text"), _pair(*paths))
                 columns = {k: v.cast(pa.binary()) if k == "groups" else v.astype(np.int64 if k == "pairs" else np.uint32).tobytes() for k, v in found.items()}
-                columns |= {"block": number, "doc_id": batch.column("doc_id")}
+                columns |= {"block": number, "doc_id": part.column("doc_id")}
                 yield pa.RecordBatch.from_arrays([
                     pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) if isinstance(v, pa.Array) else pa.array([v], kind)
                     for v, kind in ((columns[f.name], f.type) for f in schema)
                 ], schema=schema)
                 number += 1
+        return_memory()
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
