@@ -313,7 +313,18 @@ def align_tokenizers(docs: DataFrame, byte_path: str | None = None, piece_path:
     known = counts.join(most, "a").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
     answers = asked.select("block", "pair").join(known, "pair")
 
-    return table.drop("pairs").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answer: _sums(block.to_pylist()[0], answer),
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
+    # as many answers as the block has distinct pairs
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("answers"))
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                given = row.column("answers").flatten()
+                block = row.drop_columns(["answers"]).to_pylist()[0]
+                yield from _sums(block, pa.Table.from_struct_array(given)).to_batches()
+        return_memory()
+
+    return table.drop("pairs").join(gathered, "block", "left").mapInArrow(
+        texts, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
     )
