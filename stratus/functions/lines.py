@@ -23,10 +23,8 @@ from stratus.config import EtlConfig
 # characters trimmed from both ends of a line before it is split
 LINE_TRIM = " \t\r\n"
 
-DECIMAL_RE = r"^\s*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
-INTEGER_RE = r"^\s*[+-]?[0-9]+\s*$"
 # the whole trimmed line: any first field, five decimal numbers, an integer, anything after
-_NUM = r"\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*"
+_NUM = r"\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf))\s*"
 LINE_RE = r"(?s)^[^,]*" + ("," + _NUM) * 5 + r",\s*[+-]?[0-9]+\s*(?:,.*)?$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -95,22 +93,3 @@ def reason_of(cfg: EtlConfig, c=F.col) -> Column:
         .when(~range_ok, F.lit("range"))
         .when(~ts_ok, F.lit("timestamp"))
     )
-
-
-def parse_parts(parts: Column, cfg: EtlConfig) -> dict[str, Column]:
-    """Typed fields and reason of a split line as standalone expressions.
-
-    Checks each field with its own pattern; used where a line is validated in
-    a single expression (the batch path uses ``typed_fields`` and
-    ``reason_of`` over materialised columns instead).
-    """
-    typed = typed_fields(parts)
-    numbers_ok = F.lit(True)
-    for i, name in enumerate(MEASURES):
-        numbers_ok = numbers_ok & _field(parts, i + 1).rlike(DECIMAL_RE)
-    parse_ok = (F.size(parts) >= 7) & F.coalesce(numbers_ok & _field(parts, 6).rlike(INTEGER_RE), F.lit(False))
-    cols = dict(typed)
-    cols["_parse_ok"] = parse_ok
-    cols["_ts_text_ok"] = F.coalesce(_field(parts, 0).rlike(TIMESTAMP_RE), F.lit(False))
-    typed["reason"] = reason_of(cfg, lambda name: cols[name])
-    return typed

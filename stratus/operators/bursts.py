@@ -142,11 +142,6 @@ def sessions_for(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     return sessionize_bucketed(readings, cfg)
 
 
-def bursts_from_readings(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
-    """Sessionize valid readings and aggregate them into the burst table."""
-    return burst_table(sessions_for(readings, cfg), cfg)
-
-
 EDGE_COLUMNS = [
     "first_seq", "station_id", "day", "last_seq", "first_ts", "last_ts",
     "readings", "first_tick", "last_tick", "internal_glitch",

@@ -8,23 +8,27 @@ field disappears with it.  Frames that are not valid UTF-8 are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
+def payload(text: Column) -> Column:
+    """A frame's fields without the first two and the last two; empty if there are no others."""
+    parts = F.split(text, ",")
+    return F.array_join(F.slice(parts, 3, F.greatest(F.size(parts) - 4, F.lit(0))), ",")
+
+
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Adds ``status`` (ok / not_utf8), ``payload`` and ``line`` to each frame."""
     text = F.col("frame").cast("string")
     ok = F.is_valid_utf8(text)
-    parts = F.split(text, ",")
-    payload = F.array_join(F.slice(parts, 3, F.greatest(F.size(parts) - 4, F.lit(0))), ",")
     stamp = F.date_format("received_at", STAMP_FORMAT)
     return frames.select(
         "seq", "station_id", "received_at",
         F.when(ok, F.lit("ok")).otherwise(F.lit("not_utf8")).alias("status"),
-        F.when(ok, payload).alias("payload"),
+        F.when(ok, payload(text)).alias("payload"),
     ).withColumn("line", F.concat(stamp, F.lit(","), F.col("payload")))
 
 

@@ -35,14 +35,6 @@ def pending_lines(raw: DataFrame, held: DataFrame | None = None) -> DataFrame:
     return out
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``seq`` (copies of a landed line are identical rows).
-
-    A plain aggregate: Spark deduplicates map-side before the shuffle.
-    """
-    return lines.dropDuplicates(["seq"])
-
-
 def classify(lines: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     """Parse and validate each line; adds ``day``, typed fields and ``reason``.
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from stratus.config import DEFAULT
-from stratus.operators import approx, audits, cycle, facts, frames, quality, rain, reports, series
+from stratus.operators import approx, audits, cycle, facts, frames, health, quality, rain, reports, series
 from stratus.operators import bursts as B
+from stratus.operators.soil_breaks import soil_breaks
 from stratus.plans.pipeline import Pipeline
 from stratus.session import new_run_dir
 from stratus.sources.partitions import write_table
@@ -120,6 +121,61 @@ def as_written_live_facts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- health and calibration
+
+def station_health_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Shares of valid lines, rain glitches and wrong clocks, and the landing delay, by station and day."""
+    p = Pipeline(spark, base)
+    return health.station_health_daily(p.lines, p.rained)
+
+
+def radio_link_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Signal strength, noise and lost bytes of each station's frames, by day."""
+    return health.radio_link_daily(Pipeline(spark, base).table("radio_frames"))
+
+
+def burst_day_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean size and length of bursts and the gaps between them, by station and hour of day."""
+    return health.burst_day_profile(_in_calendar(spark, Pipeline(spark, base, with_state=False).bursts, "first_ts"))
+
+
+def soil_break_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Breaks between the soil classes that fit each station's own bursts best."""
+    return soil_breaks(Pipeline(spark, base, with_state=False).bursts)
+
+
+def _in_calendar(spark: SparkSession, rows: DataFrame, time: str) -> DataFrame:
+    from stratus.functions.calendar import calendar_days
+    return rows.withColumn("time_key_id", facts.day_key(F.col(time))).join(calendar_days(spark), "time_key_id", "left_semi")
+
+
+# ---------------------------------------------------------------- stored tables
+
+def store_bootstrap(spark: SparkSession, base: str) -> DataFrame:
+    """Creates a store, loads the facts of earlier loads and starts again; counts the fact rows of each calendar day."""
+    from stratus.plans.etl import EtlStore, init_store, load_history
+
+    store = init_store(EtlStore(spark, new_run_dir(spark, "bootstrap")))
+    load_history(store, *_stores(spark, base))
+    init_store(store)  # a later start finds the store and leaves it alone
+    days = store.calendar()
+    for name, table in (("live_rows", store.live()), ("hour_rows", store.hourly())):
+        days = days.join(table.groupBy("time_key_id").agg(F.count("*").alias(name)), "time_key_id", "left")
+    return days.fillna(0, ["live_rows", "hour_rows"])
+
+
+def store_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Repairs copies of the stored fact tables and returns the live one."""
+    from stratus.plans.store_repair import repair_store
+    from stratus.plans.upserts import create_fact_table, read_live
+
+    run = new_run_dir(spark, "repair")
+    for table, name in zip(_stores(spark, base), ("live", "hourly")):
+        create_fact_table(table, f"{run}/{name}")
+    repair_store(spark, f"{run}/live", f"{run}/hourly", f"{run}/quarantine")
+    return read_live(spark, f"{run}/live")
+
+
 # ---------------------------------------------------------------- reports
 
 def _calendar(spark: SparkSession) -> DataFrame:

@@ -12,25 +12,3 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from the data folder ``base`` with its fixed schema."""
     use_utc(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base, name))
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as parquet partitioned by ``partition_cols``.
-
-    With ``mode="overwrite"`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite), so a rerun of the same input is a
-    no-op and other partitions are left alone.
-    """
-    (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
