@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from stratus.llm.byte_bpe import Vocabulary
 from stratus.llm.pieces import PieceIds
@@ -35,7 +36,7 @@ from stratus.llm.text_arrays import slices, span_hashes, utf8
 _BLANK = "▁"  # how the piece vocabulary writes a space
 
 #: Bytes of text in a block at most; a longer text is a block of its own.
-BLOCK_BYTES = 3 << 19
+BLOCK_BYTES = 1 << 21
 
 
 def shared_cuts(a: np.ndarray, b: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -182,6 +183,28 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return start, np.searchsorted(start, offsets)
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An example of each distinct value, the most frequent first, and for every value the number of its example.
+
+    Small numbers for what is frequent are stored in less space.
+    """
+    _, example, which = np.unique(values, return_index=True, return_inverse=True)
+    order = np.argsort(-np.bincount(which, minlength=len(example)), kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return example[order], rank[which]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed unsigned 32-bit integers, all their first bytes before all their second ones."""
+    return ZstdCompressor().compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     numbers = np.sort(numbers)
     return numbers[np.append(True, numbers[1:] != numbers[:-1])] if len(numbers) else numbers
@@ -194,13 +217,12 @@ def _spread(counts: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return (np.cumsum(counts) - counts)[which][owner] + np.arange(len(owner)) - (np.cumsum(size) - size)[owner], owner
 
 
-_BLOCK = (
-    "block long, doc_id array<long>, n_parts binary, parts binary, n_a binary, n_b binary, n_groups binary, groups array<binary>, "
-    "n_links binary, links binary, pairs binary, docs binary"
-)
+#: Numbers of each block, packed; ``groups`` are the stretches' groups one after another.
+_NUMBERS = ["n_parts", "parts", "n_a", "n_b", "n_groups", "n_links", "links", "docs", "group_bytes"]
+_BLOCK = ", ".join(["block long, doc_id array<long>, groups binary, pairs binary", *(f"{name} binary" for name in _NUMBERS)])
 
 
-def _block(texts: pa.Array, pair: TokenizerPair) -> dict[str, np.ndarray | pa.Array]:
+def _block(texts: pa.Array, pair: TokenizerPair) -> dict[str, np.ndarray | bytes]:
     """The distinct stretches of some texts, which of them make up each text, and in how many texts each pair of ids is linked."""
     filled = texts.cast(pa.large_string()).fill_null("")
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
@@ -214,7 +236,7 @@ def _block(texts: pa.Array, pair: TokenizerPair) -> dict[str, np.ndarray | pa.Ar
         begins.append(start + offsets[a])
         ends.append(end + offsets[a])
         n_parts.append(np.diff(first))
-    _, example, parts = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    example, parts = _numbered(np.concatenate(hashes))
     n_parts, begin, size = np.concatenate(n_parts), np.concatenate(begins)[example], np.concatenate(ends)[example] - np.concatenate(begins)[example]
     own = np.concatenate([[0], np.cumsum(size)])
     found = pair.align(data[np.repeat(begin - own[:-1], size) + np.arange(own[-1])], own)
@@ -224,38 +246,35 @@ def _block(texts: pa.Array, pair: TokenizerPair) -> dict[str, np.ndarray | pa.Ar
     bad |= np.diff(offsets) <= 1  # nothing but the space put before it
     parts, n_parts = parts[~bad[owner]], np.where(bad, 0, n_parts)
 
-    pairs, links = np.unique(found.links, return_inverse=True)
+    example, links = _numbered(found.links)
+    pairs = found.links[example]
     held = _distinct(np.repeat(np.arange(len(n_parts)), n_parts) * len(found.faithful) + parts)  # each stretch once a text
     at, which = _spread(found.n_links, held % max(1, len(found.faithful)))
     linked = _distinct((held // max(1, len(found.faithful)))[which] * max(1, len(pairs)) + links[at])
     docs = np.bincount(linked % max(1, len(pairs)), minlength=len(pairs))
+    group_bytes = np.diff(np.frombuffer(found.groups.buffers()[1], np.int64)[: len(found.groups) + 1])
     return {
-        "n_parts": n_parts, "parts": parts, "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "groups": found.groups,
-        "n_links": found.n_links, "links": links, "pairs": pairs, "docs": docs,
+        "n_parts": n_parts, "parts": parts, "n_a": found.n_a, "n_b": found.n_b, "n_groups": found.n_groups, "n_links": found.n_links,
+        "links": links, "pairs": pairs, "docs": docs, "group_bytes": group_bytes, "groups": found.groups.buffers()[2].to_pybytes(),
     }
 
 
 def _sums(block: dict, answers: pa.Table) -> pa.Table:
-    """A row for each text of a block, given the corpus-wide count of each of its pairs."""
-    order = np.argsort(answers["pair"].to_numpy())
-    count, best = answers["count"].to_numpy()[order], answers["best"].to_numpy()[order].astype(np.int64)
-    array = {name: np.frombuffer(block[name], np.uint32).astype(np.int64) for name in ("n_parts", "parts", "n_a", "n_b", "n_groups", "n_links", "links")}
-    # pairs that occur only in texts without tokens have no answer
-    kept = np.frombuffer(block["docs"], np.uint32) > 0
-    place = np.cumsum(kept) - 1
+    """A row for each text of a block, given the corpus-wide count of its pairs that have one."""
+    array = {name: _unpacked(block[name]) for name in _NUMBERS}
+    count, best = (np.zeros(len(array["docs"]), np.int64) for _ in range(2))
+    count[answers["number"].to_numpy()], best[answers["number"].to_numpy()] = answers["count"].to_numpy(), answers["best"].to_numpy()
+    links, ends = (np.concatenate([[0], np.cumsum(array[name])]) for name in ("n_links", "n_parts"))
 
     def by_part(values: np.ndarray) -> np.ndarray:
-        known = kept[array["links"]]
-        total = np.zeros(len(known) + 1, np.int64)
-        np.cumsum(np.where(known, values[place[array["links"]]] if len(values) else 0, 0), out=total[1:])
-        return np.diff(total[np.concatenate([[0], np.cumsum(array["n_links"])])])
-
-    ends = np.concatenate([[0], np.cumsum(array["n_parts"])])
+        return np.diff(np.concatenate([[0], np.cumsum(values[array["links"]])])[links])
 
     def by_text(values: np.ndarray) -> pa.Array:
         return pa.array(np.diff(np.concatenate([[0], np.cumsum(values[array["parts"]])])[ends]))
 
-    names = list(map(block["groups"].__getitem__, array["parts"].tolist()))
+    text, cuts = ZstdDecompressor().decompress(block["groups"]), np.concatenate([[0], np.cumsum(array["group_bytes"])]).tolist()
+    names = [text[x:y] for x, y in zip(cuts[:-1], cuts[1:])]
+    names = list(map(names.__getitem__, array["parts"].tolist()))
     groups = [b"".join(names[x:y])[:-1] for x, y in zip(ends[:-1].tolist(), ends[1:].tolist())]
     return pa.table({
         "doc_id": pa.array(block["doc_id"], pa.int64()), "n_a": by_text(array["n_a"]), "n_b": by_text(array["n_b"]),
@@ -287,34 +306,36 @@ def align_tokenizers(docs: DataFrame, byte_path: str | None = None, piece_path:
             for a, b in slices(utf8(batch.column("text"))[1], BLOCK_BYTES):
                 part = batch.slice(a, b - a)
                 found = _block(part.column("text"), _pair(*paths))
-                columns = {k: v.cast(pa.binary()) if k == "groups" else v.astype(np.int64 if k == "pairs" else np.uint32).tobytes() for k, v in found.items()}
-                columns |= {"block": number, "doc_id": part.column("doc_id")}
-                yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) if isinstance(v, pa.Array) else pa.array([v], kind)
-                    for v, kind in ((columns[f.name], f.type) for f in schema)
-                ], schema=schema)
+                row = {name: _packed(found[name]) for name in _NUMBERS} | {"pairs": found["pairs"].astype(np.int64).tobytes()}
+                row |= {"block": number, "doc_id": part.column("doc_id").to_pylist(), "groups": ZstdCompressor().compress(found["groups"])}
+                yield pa.RecordBatch.from_pylist([row], schema)
                 number += 1
         return_memory()
 
     def requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs, held = np.frombuffer(row["pairs"], np.int64), np.frombuffer(row["docs"], np.uint32).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full((held > 0).sum(), row["block"])), pa.array(pairs[held > 0]), pa.array(held[held > 0])], ["block", "pair", "docs"])
-
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<binary>": pa.list_(pa.binary())}
+                pairs, held = np.frombuffer(row["pairs"], np.int64), _unpacked(row["docs"])
+                # pairs that occur only in texts without tokens don't count
+                number = np.flatnonzero(held)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(number), row["block"])), pa.array(number.astype(np.int32)), pa.array(pairs[number]), pa.array(held[number])],
+                    ["block", "number", "pair", "docs"],
+                )
+
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64())}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (field.split() for field in _BLOCK.split(", "))])
     bound_batches(docs.sparkSession)
     table = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(blocks, _BLOCK), "blocks")
-    asked = table.select("block", "pairs", "docs").mapInArrow(requests, "block long, pair long, docs long")
+    asked = table.select("block", "pairs", "docs").mapInArrow(requests, "block long, number int, pair long, docs long")
     counts = asked.groupBy("pair").agg(F.sum("docs").alias("count")).withColumn("a", F.floor(F.col("pair") / size_b))
     # a row for each id of the first vocabulary at most
     most = F.broadcast(counts.groupBy("a").agg(F.max("count").alias("most")))
     known = counts.join(most, "a").select("pair", "count", (F.col("count") == F.col("most")).alias("best"))
-    answers = asked.select("block", "pair").join(known, "pair")
+    answers = asked.select("block", "number", "pair").join(known, "pair")
 
     # as many answers as the block has distinct pairs
-    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("pair", "count", "best")).alias("answers"))
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("number", "count", "best")).alias("answers"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
