@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from stratus.plans.etl import EtlStore, init_store, load_history
+from helpers import raw_frame
+from stratus.plans.etl import EtlStore, init_store, load_history, run_cycle
 from stratus.plans.store_repair import read_quarantine, repair_store
 from stratus.plans.upserts import create_fact_table, read_hourly, read_live
 from stratus.session import new_run_dir
@@ -26,10 +27,11 @@ def _hour(time, *, station=1, temp=9.0):
 
 
 T = dt.datetime(2024, 1, 5, 10, 30)
+MISFILED = 20240105  # the row is of the next day
 LIVE = [
     _live(1, T, temp=1.0), _live(7, T, temp=3.0), _live(4, T, temp=2.0),  # three loads of one burst
     _live(2, T + dt.timedelta(minutes=20), hour_key=2024010511, updated=1),
-    _live(3, T + dt.timedelta(days=1), day_key=20240105),
+    _live(3, T + dt.timedelta(days=1), day_key=MISFILED),
     _live(5, dt.datetime(2000, 1, 1, 0, 5)),
     _live(6, dt.datetime(2024, 2, 1, 3, 0), station=2, updated=2),
 ]
@@ -89,3 +91,15 @@ def test_repair_keeps_the_last_load_and_finds_nothing_twice(spark, tables):
     assert [sorted(map(str, read(spark, p).collect())) for read, p in zip((read_live, read_hourly, read_quarantine), paths)] == before
     after = _files(run)
     assert all(after.get(f) == t for f, t in data.items())
+
+
+def test_replaced_rows_keep_their_id(spark, tables):
+    store = init_store(EtlStore(spark, new_run_dir(spark, "ids")))
+    live = tables[0].selectExpr(*[f"{20240106 if c == 'time_key_id' else c} as {c}" for c in tables[0].columns]).where("live_key_id = 3")
+    load_history(store, live, tables[1])
+    line = "2024-01-06T{},1000.0,20.0,20.0,50.0,500,7"
+    new = raw_frame(spark, [line.format("10:30:00"), line.format("12:00:00")], file_name="2024_01_06.csv")
+    for batch in ("first", "again"):
+        run_cycle(store, new, batch, None)
+        day = {r.datetime.hour: (r.live_key_id, r.temp_c) for r in store.live().where("time_key_id = 20240106").collect()}
+        assert day == {10: (3, 20.0), 12: (4 + 2, 20.0)}
