@@ -85,7 +85,7 @@ def count_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         breaks = np.flatnonzero(part == 10)
         begin = np.unique(np.concatenate([cuts[:-1][np.diff(cuts) > 0], breaks + 1]))
         begin = begin[begin < len(part)]
-        end = np.append(begin[1:], len(part))
+        end = np.append(begin, len(part))[1:]
         end = end - (part[end - 1] == 10)  # the line without its break
         line_words = np.diff(np.searchsorted(found.start, np.append(begin, len(part))))
         begin, end = begin[line_words > 0], end[line_words > 0]

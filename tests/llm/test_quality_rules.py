@@ -26,6 +26,7 @@ def test_counts_equal_plain_python():
     texts = ODD + ["".join(rng.choices(["a", "b", " ", "\n", "\t", "é", "#", "a b ", "A"], k=rng.randrange(80))) for _ in range(600)]
     assert [tuple(row[:5]) for row in count_texts(*utf8(pa.array(texts))).tolist()] == [_plain(t) for t in texts]
     assert len(count_texts(*utf8(pa.array([], pa.string())))) == 0
+    assert not count_texts(*utf8(pa.array([None, ""], pa.string()))).any()
 
 
 def _prose(rng, end=""):
