@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from stratus.config import DEFAULT, EtlConfig
 
 _DAY_KEYS = ["station_id", "file_name"]
-_DEC = "decimal(18,6)"
+# wide enough for every decimal place that a measure as a double keeps
+_DEC = "decimal(30,16)"
 
 
 def cluster_by_day(readings: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def sessionize(readings: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _dec(c: str) -> Column:
+def as_written(c: str) -> Column:
+    """The decimal number that a measure was parsed from."""
     return F.col(c).cast(_DEC)
 
 
@@ -73,7 +75,7 @@ def soil_class(soil_sum: Column, count: Column, cfg: EtlConfig = DEFAULT) -> Col
     """Class of the exact mean ``soil_sum / count``, compared without rounding."""
     expr = None
     for brk, label in zip(cfg.soil_breaks, cfg.soil_labels):
-        cond = soil_sum < F.lit(brk).cast(_DEC) * count
+        cond = soil_sum < F.lit(brk).cast("decimal(10,2)") * count.cast("int")  # small types leave the sum its places
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(cfg.soil_labels[-1]))
 
@@ -108,10 +110,10 @@ def burst_table(sessions: DataFrame, cfg: EtlConfig = DEFAULT) -> DataFrame:
         F.coalesce(F.sum(F.greatest(F.col("step"), F.lit(0))), F.lit(0)).cast("bigint").alias("pos_ticks"),
         F.min("step").alias("min_step"),
         F.max(F.when(F.col("is_middle"), F.col("ts"))).alias("datetime"),
-        F.sum(_dec("temp1") + _dec("temp2")).alias("_s_temp"),
-        F.sum(_dec("press")).alias("_s_press"),
-        F.sum(_dec("hum")).alias("_s_hum"),
-        F.sum(_dec("soil")).alias("_s_soil"),
+        F.sum(as_written("temp1") + as_written("temp2")).alias("_s_temp"),
+        F.sum(as_written("press")).alias("_s_press"),
+        F.sum(as_written("hum")).alias("_s_hum"),
+        F.sum(as_written("soil")).alias("_s_soil"),
         F.avg(F.col("temp1") - F.col("temp2")).alias("temp_gap"),
     ]
     if has_src:

@@ -1,6 +1,6 @@
-"""Learned checks over the facts: sensor-fault flags and a next-hour rain model.
+"""Learned checks over the facts: sensor-fault flags, a next-hour rain model and a soil forecast.
 
-Both learn from the data with distributed Spark aggregates or Spark ML; the
+All learn from the data with distributed Spark aggregates or Spark ML; the
 learned state per station is a handful of numbers (robust location and
 spread), so it is joined back without broadcasting anything that grows with
 the readings.
@@ -8,9 +8,13 @@ the readings.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratus.config import DEFAULT, EtlConfig
+from stratus.operators.bursts import soil_class
 from stratus.operators.facts import RAIN
 
 FAULT_MEASURES = ["temp_c", "press_pa", "humidity_perc", "humidity_soil_raw"]
@@ -120,3 +124,67 @@ def rain_nowcast(hourly: DataFrame, train_fraction: float = 0.8) -> DataFrame:
         (F.col("label") > 0.5).alias("actual"),
         "held_out",
     )
+
+
+#: The forecast looks a day ahead.
+_AHEAD_S = 24 * 3600
+_SOIL = "humidity_soil_raw"
+
+
+def _soil_features(hourly: DataFrame) -> DataFrame:
+    """Per hourly row: how the soil has moved of late, and its value a day later.
+
+    Trends and means cover the hours that the station reported in the last 6 to
+    240; a station without any earlier hour counts as steady.
+    """
+    t = F.unix_seconds("datetime")
+    station = Window.partitionBy("station_id").orderBy(t)
+
+    def last(hours: int):
+        return station.rangeBetween(-hours * 3600, 0)
+
+    def trend(hours: int):
+        return F.coalesce(F.regr_slope(F.col(_SOIL), t / 3600).over(last(hours)), F.lit(0.0))
+
+    return hourly.select(
+        "station_id", "datetime", F.col(_SOIL).alias("current"),
+        *[trend(h).alias(f"trend_{h}h") for h in (6, 24, 72)],
+        *[(F.col(_SOIL) - F.avg(_SOIL).over(last(h))).alias(f"above_{h}h") for h in (24, 72, 240)],
+        F.coalesce(F.sum(RAIN).over(last(24)), F.lit(0.0)).alias("rain_24h"),
+        F.first(_SOIL).over(station.rangeBetween(_AHEAD_S, _AHEAD_S)).alias("actual"),
+    )
+
+
+def soil_forecast(hourly: DataFrame, split: dt.datetime, cfg: EtlConfig = DEFAULT) -> DataFrame:
+    """Soil moisture 24 hours after each hourly row from ``split`` on.
+
+    A linear model of the change over a day is fit on rows whose outcome was known
+    before ``split``, with a loss that bends for outliers.  Without such rows the
+    forecast is the current value.  Forecasts stay within the sensor's range and
+    use no later row of the station; ``actual`` is null if the hour a day later is missing.
+    """
+    from pyspark.ml import Pipeline as MLPipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from stratus.session import shared_dir
+
+    shared_dir(hourly.sparkSession)
+    rows = _soil_features(hourly).checkpoint()  # the optimizer passes over the rows many times
+    before = F.unix_seconds("datetime") < F.unix_seconds(F.lit(split))
+    known = rows.filter((F.unix_seconds("datetime") + _AHEAD_S < F.unix_seconds(F.lit(split))) & F.col("actual").isNotNull())
+    later = rows.filter(~before)
+    features = [c for c in rows.columns if c.startswith(("trend_", "above_", "rain_"))]
+    if known.isEmpty():
+        scored = later.withColumn("change", F.lit(0.0))
+    else:
+        model = MLPipeline(stages=[
+            VectorAssembler(inputCols=features, outputCol="features"),
+            LinearRegression(labelCol="outcome", predictionCol="change", loss="huber", regParam=0.001),
+        ]).fit(known.withColumn("outcome", F.col("actual") - F.col("current")))
+        scored = model.transform(later)
+    forecast = F.least(F.greatest(F.col("current") + F.col("change"), F.lit(cfg.soil_min)), F.lit(cfg.soil_max))
+    return scored.withColumn("forecast", forecast).select(
+        "station_id", "datetime", "current", "forecast",
+        soil_class(F.col("forecast"), F.lit(1), cfg).alias("forecast_class"), "actual",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from stratus.config import DEFAULT
-from stratus.operators import approx, audits, cycle, facts, frames, health, quality, rain, reports, series
+from stratus.operators import approx, audits, clocks, cycle, facts, frames, health, lineage, quality, rain, reports, series
 from stratus.operators import bursts as B
 from stratus.operators.soil_breaks import soil_breaks
 from stratus.plans.pipeline import Pipeline
@@ -25,6 +25,8 @@ from stratus.sources.partitions import write_table
 AS_OF = dt.date(2024, 3, 31)
 LATE_CUTOFF = dt.datetime(2024, 3, 1)
 RESUME_CUTOFF = dt.datetime(2024, 2, 15)
+# default start of the hours that a forecast covers; it learns from those before
+FORECAST_FROM = dt.datetime(2024, 3, 1)
 
 
 def _written(spark: SparkSession, rows: DataFrame, name: str, *partition_cols: str) -> DataFrame:
@@ -217,12 +219,12 @@ def soil_class_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_disagreement(spark: SparkSession, base: str) -> DataFrame:
     valid = Pipeline(spark, base).valid
-    diff = F.abs(F.col("temp1").cast("decimal(18,6)") - F.col("temp2").cast("decimal(18,6)"))
+    diff = F.abs(B.as_written("temp1") - B.as_written("temp2"))
     return valid.groupBy("station_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         facts.exact_mean(F.sum(diff), F.count(diff)).alias("mean_abs_diff"),
         F.max(diff).cast("double").alias("max_abs_diff"),
-        F.count(F.when(diff > F.lit(2).cast("decimal(18,6)"), 1)).alias("over_2c"),
+        F.count(F.when(diff > 2, 1)).alias("over_2c"),
     )
 
 
@@ -291,6 +293,24 @@ def landing_delay_daily(spark: SparkSession, base: str) -> DataFrame:
     return quality.landing_delay_daily(valid)
 
 
+def line_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every landed or held line: rejected, loaded or displaced, and the burst it went into."""
+    return lineage.line_outcomes(Pipeline(spark, base).lines)
+
+
+def clock_reset_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the valid readings, by day, with likely times where the receiver's clock had been reset.
+
+    The written table has what a rebuild needs.  Returns its repaired readings.
+    """
+    p = Pipeline(spark, base, with_held=False)
+    readings = p.readings.withColumnRenamed("arrived_at", "landed_at").dropDuplicates(["seq"])
+    table = _written(spark, clocks.repair_reset_clocks(readings), "repaired_readings", "day")
+    return table.filter(F.col("stamped_ts").isNotNull()).select(
+        "seq", "station_id", "day", F.col("stamped_ts").alias("ts"), "not_before", "not_after", F.col("ts").alias("repaired_ts")
+    )
+
+
 # ---------------------------------------------------------------- audits of stored facts
 
 def _stores(spark: SparkSession, base: str):
@@ -320,6 +340,12 @@ def hour_store_drift(spark: SparkSession, base: str) -> DataFrame:
     return audits.hour_store_drift(live, hour)
 
 
+def store_archive_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Stored live rows against those rebuilt from the archived lines, by station and day."""
+    p = Pipeline(spark, base)
+    return lineage.archive_audit(p.live, p.table("live_store"))
+
+
 def live_key_consistency(spark: SparkSession, base: str) -> DataFrame:
     live, _ = _stores(spark, base)
     return audits.live_key_consistency(live)
@@ -553,3 +579,10 @@ def rain_nowcast(spark: SparkSession, base: str) -> DataFrame:
     from stratus.operators.models import rain_nowcast as nowcast
 
     return nowcast(Pipeline(spark, base).hourly)
+
+
+def soil_moisture_forecast(spark: SparkSession, base: str, split=FORECAST_FROM) -> DataFrame:
+    """Soil moisture a day after every station-hour from ``split`` on, learned from earlier hours."""
+    from stratus.operators.models import soil_forecast
+
+    return soil_forecast(_hourly_in_calendar(spark, base), split)

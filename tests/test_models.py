@@ -1,6 +1,7 @@
 """Learned checks: planted sensor faults are flagged; the rain model beats the base rate."""
 
 import datetime as dt
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -57,3 +58,32 @@ def test_rain_model_beats_base_rate_on_held_out_hours(spark, data_dir):
     ).first()
     assert stats.n > 100
     assert stats.acc >= max(stats.rate, 1 - stats.rate)
+
+
+def _soil_hours(spark, hours, soil):
+    """Hourly rows of one station with the soil value ``soil(hour)``, made up for the test."""
+    rows = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), float(soil(h)), 0.0) for h in hours]
+    return spark.createDataFrame(rows, "station_id long, datetime timestamp, humidity_soil_raw double, rain_since_last_reading_mm double")
+
+
+def test_soil_forecast_learns_the_past_only(spark):
+    from stratus.operators.models import soil_forecast
+
+    def wave(h):
+        return 700 + 300 * math.sin(h / 35)
+
+    split, cut = dt.datetime(2024, 1, 26), 24 * 30
+    found = {r.datetime: r for r in soil_forecast(_soil_hours(spark, range(24 * 40), wave), split).collect()}
+    known = [r for r in found.values() if r.actual is not None]
+    assert len(found) == 24 * 15 and len(known) == 24 * 14
+    assert sum(abs(r.forecast - r.actual) for r in known) < 0.5 * sum(abs(r.current - r.actual) for r in known)
+    other = soil_forecast(_soil_hours(spark, range(24 * 40), lambda h: wave(h) if h < cut else 9_999), split).collect()
+    early = [r for r in other if r.datetime < dt.datetime(2024, 1, 1) + dt.timedelta(hours=cut)]
+    assert early and all(abs(r.forecast - found[r.datetime].forecast) < 1e-6 for r in early)
+
+
+def test_soil_forecast_without_a_past(spark):
+    from stratus.operators.models import soil_forecast
+
+    found = soil_forecast(_soil_hours(spark, [0, 24], lambda h: 500 + h), dt.datetime(2023, 1, 1)).orderBy("datetime").collect()
+    assert [(r.forecast, r.forecast_class, r.actual) for r in found] == [(500.0, "suelo humedad baja", 524.0), (524.0, "suelo humedad baja", None)]
