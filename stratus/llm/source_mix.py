@@ -25,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 #: Documents settled in one group, and groups that meet in the next level.
 GROUP = 20_000
+#: Columns that ``mix_sources`` adds.
+RESULTS = ("source_size", "target", "copies", "taken")
 
 
 def word_count(text: Column) -> Column:
@@ -91,11 +93,14 @@ def mix_sources(sizes: DataFrame) -> DataFrame:
 
     ``sizes`` has ``doc_id, source, size``, and maybe more columns.  ``copies`` is
     how often the mix takes the document and ``taken`` its words times that.
-    Documents without words are taken 0 times.  Draws depend on ids and sizes
+    Documents without words are taken 0 times.  Draws depend on the rows
     alone, so a second run agrees; rows that repeat an id are rounded one by one.
+    Columns that are named like one of the four results are replaced.
     """
-    fixed = stored(sizes, "sizes")
-    extra = [c for c in fixed.columns if c not in ("doc_id", "source", "size")]
+    # more columns travel under names of their own, as theirs may be in use here
+    names = {c if c in ("doc_id", "source", "size") else f"more_{i}": c for i, c in enumerate(sizes.columns) if c not in RESULTS}
+    fixed = stored(sizes.select(*[F.col(f"`{c}`").alias(name) for name, c in names.items()]), "sizes")
+    extra = [name for name in names if name.startswith("more_")]
     targets = source_targets(fixed)
     average = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (
@@ -121,7 +126,8 @@ def mix_sources(sizes: DataFrame) -> DataFrame:
     everything = done.union(rows.withColumn("chance", F.round("chance")))
     copies = F.when(F.col("size") > 0, F.col("sure") + F.col("chance").cast("long")).otherwise(F.lit(0))
     return everything.withColumn("copies", copies.cast("long")).select(
-        *fixed.columns, "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        *[F.col(name).alias(c) for name, c in names.items()],
+        "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
     )
 
 
