@@ -1,6 +1,7 @@
 """Radio frames: payload extraction, quality counts and append-once landing."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
 from stratus.operators import frames as FR
@@ -46,3 +47,16 @@ def test_landing_is_append_once(spark):
     rows = read_landed(spark, landing).collect()
     assert sorted(r.seq for r in rows) == [1, 2, 3, 5]
     assert {r.file_name for r in rows} == {"2024_01_06.csv"}
+
+
+def test_a_landing_writes_one_file_to_each_station_day(spark):
+    landing = tempfile.mkdtemp(prefix="stratus-test-landing-") + "/landed"
+    rows = [(i, i % 6, T + dt.timedelta(days=i % 5), ITEMS[0]) for i in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # as if the tasks had much to do
+    try:
+        land_frames(spark.createDataFrame(rows, schemas.RADIO_FRAMES), landing)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = [f.parent for f in pathlib.Path(landing).glob("station_id=*/file_name=*/*.parquet")]
+    assert len(files) == len(set(files)) == 30
+    assert read_landed(spark, landing).count() == 600
