@@ -53,6 +53,32 @@ def test_split_with_hold_back_then_close(spark, ckpt):
     assert store.held().count() == 0
 
 
+def test_a_cycle_parses_each_line_once(spark, ckpt, monkeypatch):
+    from stratus.operators import readings
+
+    parses, typed_fields = [], readings.typed_fields
+    monkeypatch.setattr(readings, "typed_fields", lambda parts: parses.append(1) or typed_fields(parts))
+    store = _store(spark)
+    parses.clear()
+    run_cycle(store, _golden(spark, [1, 2, 3, 4, 5]), "b1", JAN6)
+    run_cycle(store, _golden(spark, [6, 7, 8, 9]), "b2", JAN7)
+    assert len(parses) == 2
+    assert [r[:2] for r in _live(store)] == [r[:2] for r in DEFAULT_LIVE]
+
+
+def test_a_store_with_unparsed_lines_goes_on(spark, ckpt):
+    import shutil
+
+    first = _store(spark)
+    run_cycle(first, _golden(spark, [1, 2, 3, 5, 6, 7, 8, 9]), "b1", None)
+    store = EtlStore(spark, tempfile.mkdtemp(prefix="stratus-test-store-") + "/store")
+    shutil.copytree(first.root, store.root, ignore=shutil.ignore_patterns("parsed_archive"))
+    plain = first.archive().select("seq", "station_id", "file_name", "arrived_at", "line", "src", "day", "batch")
+    plain.write.partitionBy("day", "batch").parquet(store.path("archive"))
+    run_cycle(store, _golden(spark, [4]), "b2", None)
+    assert _live(store) == [(t, temp, pytest.approx(mm)) for t, temp, mm in DEFAULT_LIVE]
+
+
 def test_replay_changes_nothing(spark, ckpt):
     store = _store(spark)
     run_cycle(store, _golden(spark, list(range(1, 10))), "b1", None)
