@@ -60,3 +60,12 @@ def test_a_landing_writes_one_file_to_each_station_day(spark):
     files = [f.parent for f in pathlib.Path(landing).glob("station_id=*/file_name=*/*.parquet")]
     assert len(files) == len(set(files)) == 30
     assert read_landed(spark, landing).count() == 600
+
+
+def test_tasks_share_the_folders_of_a_landing(spark):
+    landing = tempfile.mkdtemp(prefix="stratus-test-landing-") + "/landed"
+    rows = [(i, i, T, ITEMS[0]) for i in range(60)]
+    land_frames(spark.createDataFrame(rows, schemas.RADIO_FRAMES), landing)
+    # a file is named after the task that wrote it
+    tasks = {f.name.split("-")[1] for f in pathlib.Path(landing).glob("station_id=*/file_name=*/*.parquet")}
+    assert len(tasks) > 20
