@@ -84,3 +84,17 @@ def test_bucketed_sessions_match_whole_day_windows(spark):
     simple = B.burst_table(B.sessionize(B.cluster_by_day(p.readings)))
     bucketed = B.burst_table(B.sessionize_bucketed(p.readings))
     assert sorted(map(tuple, simple.collect())) == sorted(map(tuple, bucketed.collect()))
+
+
+def test_bursts_of_readings_match_whole_day_windows_and_read_the_lines_once(spark):
+    from stratus.operators import bursts as B
+
+    # a burst over an hour's end, one that fills a whole hour, ones that just miss the next hour's, and copies
+    chain = " ".join(f"{t}:{t // 90}" for t in range(7150, 14500, 90))
+    spec = f"3400:1 3500:1 3590:2 3600:3 3690:1 3785:4 3885:5 7050:6 {chain} 17900:200 18000:201 21599:202 21600:1500 86390:11"
+    raw = raw_frame(spark, tick_lines(spec)).union(raw_frame(spark, tick_lines("3400:1")))
+    p = Pipeline(spark, raw=raw, held=empty(spark, schemas.HELD_LINES), state=empty(spark, schemas.TICK_STATE))
+    simple = B.burst_table(B.sessionize(B.cluster_by_day(p.readings)))
+    assert sorted(map(tuple, p.bursts.collect())) == sorted(map(tuple, simple.collect()))
+    assert p.bursts.columns == simple.columns
+    assert p.bursts._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
