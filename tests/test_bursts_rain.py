@@ -1,9 +1,11 @@
 """Burst and rain edge cases: gaps, resets, glitches, baselines, midnight."""
 
 import datetime as dt
+import re
 
 import pytest
 
+from stratus.operators import bursts as B
 from stratus.plans.pipeline import Pipeline
 from stratus.sources import schemas
 
@@ -74,8 +76,6 @@ def test_state_edge_orders_before_burst_at_same_time(spark):
 
 
 def test_bucketed_sessions_match_whole_day_windows(spark):
-    from stratus.operators import bursts as B
-
     # bursts crossing hour boundaries, a long chain, ties within a second and copies
     spec = "3590:1 3600:2 3690:3 3785:4 3800:5 7199:6 7200:9 7300:9 7300:10 86390:11"
     lines = tick_lines(spec) + tick_lines("3600:2")
@@ -87,8 +87,6 @@ def test_bucketed_sessions_match_whole_day_windows(spark):
 
 
 def test_bursts_of_readings_match_whole_day_windows_and_read_the_lines_once(spark):
-    from stratus.operators import bursts as B
-
     # a burst over an hour's end, one that fills a whole hour, ones that just miss the next hour's, and copies
     chain = " ".join(f"{t}:{t // 90}" for t in range(7150, 14500, 90))
     spec = f"3400:1 3500:1 3590:2 3600:3 3690:1 3785:4 3885:5 7050:6 {chain} 17900:200 18000:201 21599:202 21600:1500 86390:11"
@@ -98,3 +96,22 @@ def test_bursts_of_readings_match_whole_day_windows_and_read_the_lines_once(spar
     assert sorted(map(tuple, p.bursts.collect())) == sorted(map(tuple, simple.collect()))
     assert p.bursts.columns == simple.columns
     assert p.bursts._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
+
+
+def test_copies_are_found_in_the_sorted_readings(spark):
+    lines = tick_lines("0:1 5:2 5:3 9:4")
+    raw = raw_frame(spark, lines)
+    p = Pipeline(spark, raw=raw.unionByName(raw), with_held=False, with_state=False)
+    for bursts in (p.bursts, B.burst_table(p.sessions), B.burst_table(B.sessionize(B.cluster_by_day(p.readings)))):
+        assert [(r["readings"], r["pos_ticks"]) for r in bursts.collect()] == [(4, 3)]
+        # a hash table of all readings would take more memory than their sort
+        plan = bursts._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Aggregate\(keys=\[[^\]]*\bseq#", plan)
+
+
+def test_means_are_exact_whatever_the_number_of_places(spark):
+    values = ["1000.02999", "1000"]  # to four places, their mean would be rounded up
+    lines = [("2024_01_06.csv", f"2024-01-06T00:10:0{i},{v},20.0,20.1,50,500,1") for i, v in enumerate(values)]
+    p = Pipeline(spark, raw=raw_frame(spark, lines), with_held=False, with_state=False)
+    for bursts in (p.bursts, B.burst_table(p.sessions)):
+        assert [(r["press_pa"], r["temp_c"]) for r in bursts.collect()] == [(1000.01, 20.05)]
