@@ -21,7 +21,8 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     another burst of its station has the same middle time, and the live table keeps
     the one of the later day file, then of the greater first ``seq``.
     """
-    once = lines.groupBy("seq").agg(
+    # shuffled first: else each task would sort its whole part of a file, though few lines have copies
+    once = lines.repartition("seq").groupBy("seq").agg(
         F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("station_id", "file_name", "line")]
     )
     read = classify(once)

@@ -36,6 +36,12 @@ def test_every_line_has_one_outcome(spark):
     assert live == {row[3] for row in found.values() if row[1] == "loaded"}
 
 
+def test_lines_are_shuffled_before_they_are_grouped(spark):
+    p = _pipeline(spark, raw_frame(spark, [_line("2024-01-06T10:00:00")]))
+    plan = line_outcomes(p.lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Aggregate(") < plan.rindex("Exchange hashpartitioning(seq#")
+
+
 def test_means_keep_all_decimals(spark):
     raw = raw_frame(spark, [_line("2024-01-06T10:00:00", "399.9999999"), _line("2024-01-06T11:00:00", "0.0050000001")])
     found = [(r.humidity_soil_raw, r.humidity_soil) for r in _pipeline(spark, raw).bursts.orderBy("first_seq").collect()]
